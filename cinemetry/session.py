@@ -7,23 +7,30 @@ fresh sub-folder per run beneath it.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints; fails when none is set."""
-    root = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names for checkpoints.
+
+    On a cluster a missing setting is an error, since only the operator knows
+    which folder every executor reaches. A local-mode session (a single
+    machine, as in tests) without one gets a fresh scratch folder.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "No shared folder for job output: set spark.checkpoint.dir (or call "
-            "SparkContext.setCheckpointDir) to a folder every executor can reach."
-        )
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "No shared folder for job output: set spark.checkpoint.dir (or call "
+                "SparkContext.setCheckpointDir) to a folder every executor can reach."
+            )
+        root = tempfile.mkdtemp(prefix="cinemetry-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
