@@ -3,9 +3,9 @@
 ``TITLE_PAGE_SELECTORS`` describes where each film field sits in a title
 page; one ``select_html`` pass evaluates all of them, and the functions here
 turn the matched texts into typed columns with native expressions. Like
-counts are attached to cast members, directors and films by joining the
-latest widget per entity, with list positions carried through the shuffle so
-cast order survives.
+counts are attached to cast members, directors and films by one join with
+the latest widget per entity, with list positions carried through the
+shuffle so cast order survives.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from cinemetry.functions import (
     title_id,
 )
 from cinemetry.operators.html import Selector, anywhere, child, select_html
+from cinemetry.session import checkpoint_root
 
 
 def _cast_cells(row_class: str) -> tuple:
@@ -200,33 +201,64 @@ def cast_with_likes(members: DataFrame, entity_likes: DataFrame) -> DataFrame:
 def title_records(fields: DataFrame, entity_likes: DataFrame) -> DataFrame:
     """Nested 20-field film records for pages that pass the record checks.
 
-    Cast members are exploded with their positions, joined to the person
-    like counts, and regrouped per page in position order; director and film
-    like counts are left joins on their ids.
+    The parsed fields are checkpointed once (the parse is the costly step and
+    two branches read them). Every like lookup of a page (each cast member
+    with its position, the director, the film) becomes one row of a single
+    join against the entity table; the rows are regrouped per page, cast in
+    position order, and joined back to the page's fields.
     """
-    good = fields.where(F.col("reject_reason").isNull())
-    members = cast_with_likes(cast_members(good), entity_likes)
-    regrouped = members.groupBy("page_id").agg(
+    checkpoint_root(fields.sparkSession)
+    good = fields.where(F.col("reject_reason").isNull()).checkpoint(eager=True)
+    person, film = F.lit("person_name_id"), F.lit("movie_title_id")
+    cast = good.select("page_id", F.posexplode("cast").alias("pos0", "m")).select(
+        "page_id",
+        F.lit("cast").alias("kind"),
+        (F.col("pos0") + 1).alias("position"),
+        person.alias("entity_type"),
+        person_id(F.col("m.actor_link")).alias("entity_id"),
+        F.col("m.actor_name").alias("actor_name"),
+        F.col("m.actor_link").alias("actor_link"),
+    )
+    directors = good.where(F.col("director").isNotNull()).select(
+        "page_id",
+        F.lit("director").alias("kind"),
+        F.lit(0).alias("position"),
+        person.alias("entity_type"),
+        person_id(F.col("director.director_link")).alias("entity_id"),
+        F.lit(None).cast("string").alias("actor_name"),
+        F.lit(None).cast("string").alias("actor_link"),
+    )
+    films = good.select(
+        "page_id",
+        F.lit("film").alias("kind"),
+        F.lit(0).alias("position"),
+        film.alias("entity_type"),
+        title_id("url").alias("entity_id"),
+        F.lit(None).cast("string").alias("actor_name"),
+        F.lit(None).cast("string").alias("actor_link"),
+    )
+    lookups = cast.unionByName(directors).unionByName(films)
+    likes = entity_likes.select("entity_type", "entity_id", "like_text")
+    looked_up = lookups.join(likes, ["entity_type", "entity_id"], "left")
+    kind = F.col("kind")
+    per_page = looked_up.groupBy("page_id").agg(
         F.array_sort(
             F.collect_list(
-                F.struct(
-                    F.col("position"),
-                    F.col("actor_name"),
-                    F.col("actor_link"),
-                    F.col("like_text").alias("actor_facebook_likes"),
+                F.when(
+                    kind == "cast",
+                    F.struct(
+                        F.col("position"),
+                        F.col("actor_name"),
+                        F.col("actor_link"),
+                        F.col("like_text").alias("actor_facebook_likes"),
+                    ),
                 )
             )
-        ).alias("_cast")
-    )
-    directors = _lookup(entity_likes, "person_name_id", "_director_id", "_director_likes")
-    films = _lookup(entity_likes, "movie_title_id", "_film_id", "_film_likes")
-    joined = (
-        good.join(regrouped, "page_id", "left")
-        .withColumn("_director_id", person_id(F.col("director.director_link")))
-        .join(directors, "_director_id", "left")
-        .withColumn("_film_id", title_id("url"))
-        .join(films, "_film_id", "left")
+        ).alias("_cast"),
+        F.max(F.when(kind == "director", F.col("like_text"))).alias("_director_likes"),
+        F.max(F.when(kind == "film", F.col("like_text"))).alias("_film_likes"),
     )
+    joined = good.join(per_page, "page_id", "left")
     cast_info = F.transform(
         F.coalesce(F.col("_cast"), F.array()),
         lambda m: F.struct(
