@@ -32,9 +32,9 @@ from cinemetry.schemas import FILM_METADATA
 FX_BROADCAST_MAX_ROWS = 100_000
 
 
-def fx_last_wins(fx: DataFrame) -> DataFrame:
-    """One rate per code: the rate of the code's greatest line number."""
-    return fx.groupBy("code").agg(F.max_by("rate", "line_no").alias("rate"))
+def fx_last_wins(fx: DataFrame, order: str = "line_no") -> DataFrame:
+    """One rate per code: the rate of the code's last line (greatest ``order``)."""
+    return fx.groupBy("code").agg(F.max_by("rate", order).alias("rate"))
 
 
 def _rate_table(fx: DataFrame) -> DataFrame:

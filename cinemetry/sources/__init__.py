@@ -5,11 +5,12 @@ from cinemetry.sources.files import (
     read_headerless_csv,
     read_json_array,
     read_json_lines,
+    read_rates_csv,
     write_csv,
     write_json_lines,
 )
 from cinemetry.sources.keyed import KeyedTable, NonEmptyTableError, conform, one_row_per_key
-from cinemetry.sources.tables import Tables, read_table, table_path
+from cinemetry.sources.tables import Tables, read_table, register_views, table_path
 
 __all__ = [
     "KeyedTable",
@@ -21,7 +22,9 @@ __all__ = [
     "read_headerless_csv",
     "read_json_array",
     "read_json_lines",
+    "read_rates_csv",
     "read_table",
+    "register_views",
     "table_path",
     "write_csv",
     "write_json_lines",

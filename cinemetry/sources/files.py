@@ -78,3 +78,23 @@ def read_csv(
 def read_headerless_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV without header; columns bind by position to ``schema``."""
     return spark.read.schema(schema).option("header", "false").csv(path)
+
+
+def read_rates_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a headerless ``code,rate`` currency file, keeping each line's place.
+
+    ``line_pos`` orders lines as they stand in the files (file name, then the
+    byte offset of the split, then the row's place within the split), so a
+    code listed twice can keep its later line without any single-task pass.
+    """
+    schema = T.StructType([T.StructField("code", T.StringType()), T.StructField("rate", T.DoubleType())])
+    raw = spark.read.schema(schema).option("header", "false").csv(path)
+    return raw.select(
+        "code",
+        "rate",
+        F.struct(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("row"),
+        ).alias("line_pos"),
+    )

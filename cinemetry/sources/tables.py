@@ -21,6 +21,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(base_dir, name))
 
 
+def register_views(spark: SparkSession, base_dir: str, names=None) -> list[str]:
+    """Register input tables as temporary views named like the tables, for SQL."""
+    registered = []
+    for name in names or TABLE_SCHEMAS:
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered
+
+
 class Tables:
     """Lazy access to every input table under one folder."""
 

@@ -79,3 +79,35 @@ def test_json_round_trip_nested(spark, scratch_dir, sf001):
     write_json_lines(df, f"{scratch_dir}/json")
     back = read_json_lines(spark, f"{scratch_dir}/json", SCRAPED_FILMS)
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
+
+
+def test_rates_file_keeps_the_later_line(spark, scratch_dir):
+    from cinemetry.operators.records import fx_last_wins
+    from cinemetry.sources import read_rates_csv
+
+    path = f"{scratch_dir}/ccy.csv"
+    with open(path, "w", newline="") as f:
+        # made-up rates for the test; BGN is listed twice
+        f.write("GBP,1.25834\r\nBGN,0.5\r\nJPY,0.00874\r\nBGN,0.542\r\n")
+    got = {r.code: r.rate for r in fx_last_wins(read_rates_csv(spark, path), "line_pos").collect()}
+    assert got == {"GBP": 1.25834, "JPY": 0.00874, "BGN": 0.542}
+
+
+def test_json_array_file(spark, scratch_dir):
+    from cinemetry.sources import read_json_array
+
+    path = f"{scratch_dir}/records.json"
+    with open(path, "w") as f:
+        f.write('[{"movie_imdb_link": "a", "genres": ["x", " y"], "cast_info": []},\n'
+                ' {"movie_imdb_link": "b", "genres": [], "director_info": null}]')
+    df = read_json_array(spark, path, SCRAPED_FILMS)
+    got = sorted((r.movie_imdb_link, r.genres, r.cast_info) for r in df.collect())
+    assert got == [("a", ["x", " y"], []), ("b", [], None)]
+
+
+def test_sql_over_registered_views(spark, sf001):
+    from cinemetry.sources import register_views
+
+    register_views(spark, sf001, ["films", "film_links"])
+    n = spark.sql("SELECT count(*) FROM films f JOIN film_links l ON f.movie_id = l.movie_id").first()[0]
+    assert n == spark.read.parquet(f"{sf001}/film_links.parquet").count()
