@@ -100,8 +100,8 @@ def parse_duration(s: str | Column) -> Column:
     """Minutes from '2h 49min', '169 min', '1,234 min' or '2h'; '' is 0; no unit is null."""
     c = _col(s)
     before_h = F.substring_index(c, "h", 1)
-    # the text between the first and the second 'h'
-    after_h = F.substring_index(F.substr(c, F.instr(c, "h") + F.lit(1)), "h", 1)
+    # everything after the first 'h'
+    after_h = F.substr(c, F.instr(c, "h") + F.lit(1))
     hours = int_or_null(before_h)
     minutes = F.when(F.instr(after_h, "min") > 0, int_or_null(F.substring_index(strip_ws(after_h), "min", 1))).otherwise(
         F.lit(0)

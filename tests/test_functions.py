@@ -84,8 +84,8 @@ def test_parse_likes_matches_model(spark, values):
 
 
 def test_parse_duration_vectors(spark):
-    values = ["2h 49min", "169 min", "1,234 min", "2h", "", "90", None, "1h", "x min"]
-    assert _eval(spark, parse_duration, values, T.StringType()) == [169, 169, 1234, 120, 0, None, None, 60, None]
+    values = ["2h 49min", "169 min", "1,234 min", "2h", "", "90", None, "1h", "x min", "2h xh 5min", "1h 5"]
+    assert _eval(spark, parse_duration, values, T.StringType()) == [169, 169, 1234, 120, 0, None, None, 60, None, None, 60]
 
 
 def test_parse_aspect_ratio_vectors(spark):
