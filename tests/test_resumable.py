@@ -55,7 +55,12 @@ def test_monthly_refresh_resumes(spark, scratch_dir):
     state = f"{scratch_dir}/refresh"
     partial = catalog.catalog_incremental_refresh(spark, tables, state_dir=state, stop_after_batches=1)
     assert _sorted(partial) == [(1, "Alpha (2001)", "Drama", "1000001", 4)]
-    final = catalog.catalog_incremental_refresh(spark, tables, state_dir=state)
+    assert catalog.applied_months(spark, state) == [dt.date(2020, 1, 1)]
+    # one month per commit from here on
+    final = catalog.catalog_incremental_refresh(spark, tables, state_dir=state, months_per_commit=1)
+    assert catalog.applied_months(spark, state) == [dt.date(2020, m, 1) for m in (1, 2, 3)]
+    as_of_feb = catalog.catalog_as_of(spark, state, dt.date(2020, 2, 1))
+    assert _sorted(as_of_feb) == [(1, "Alpha (2001)", "Drama", "1000001", 3), (2, "Beta", "Comedy", "1000002", None)]
     full = catalog.rated_catalog(spark, tables)
     assert _sorted(final) == _sorted(full)
     assert _sorted(final) == [(1, "Alpha (2001)", "Drama", "1000001", 3), (2, "Beta", "Comedy", "1000002", 4)]
