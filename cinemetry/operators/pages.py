@@ -89,7 +89,7 @@ def _paired(names: str, links: str) -> Column:
     return F.slice(pairs, 1, F.least(F.size(n), F.size(lk)))
 
 
-def cast_list(m: DataFrame | None = None) -> Column:
+def cast_list() -> Column:
     """Cast members (name, absolute link), odd rows first, names paired with links by position."""
     both = F.concat(_paired("odd_names", "odd_links"), _paired("even_names", "even_links"))
     return F.transform(

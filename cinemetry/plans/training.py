@@ -22,7 +22,6 @@ from cinemetry.sources import KeyedTable, Tables
 
 PREDICTIONS = _struct(("movie_title", STRING), ("rating", INT))
 CODE_COLUMNS = [FEATURE_CODE_NAMES[c] for c in CATEGORICAL_FEATURES]
-MODEL_NAMES = ("decision_tree", "random_forest", "naive_bayes")
 
 
 def catalog_and_metadata(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

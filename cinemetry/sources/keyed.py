@@ -14,7 +14,11 @@ shuffle.
 
 Modes: ``error`` refuses a non-empty table, ``overwrite`` replaces it and
 ``upsert`` replaces rows whose key is incoming, adds new keys and keeps the
-others. A single writer per table is assumed.
+others. An upsert can also be written as a delta version holding only the
+incoming rows (``delta=True``): it costs the size of the change, not of the
+table, and readers take the newest row per key over the last full version
+and the deltas after it. ``compact`` folds deltas into a new full version. A
+single writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_VERSION = re.compile(r"^v=(\d+)$")
+_VERSION = re.compile(r"^(v|delta)=(\d+)$")
 
 
 class NonEmptyTableError(RuntimeError):
@@ -77,43 +81,75 @@ class KeyedTable:
         self.schema = schema
 
     # -- versions -----------------------------------------------------------
-    def versions(self) -> list[int]:
-        """Committed versions, oldest first."""
+    def _committed(self) -> list[tuple[int, str]]:
+        """Committed versions as (number, kind), oldest first; kind is 'v' (full) or 'delta'."""
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
         found = []
+        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         for status in fs.listStatus(p):
             m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory():
-                marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-                if fs.exists(marker):
-                    found.append(int(m.group(1)))
+            if m and status.isDirectory() and fs.exists(jvm_path(status.getPath(), "_SUCCESS")):
+                found.append((int(m.group(2)), m.group(1)))
         return sorted(found)
 
+    def versions(self) -> list[int]:
+        """Committed version numbers (full and delta), oldest first."""
+        return [n for n, _ in self._committed()]
+
+    def _live(self) -> tuple[str | None, list[tuple[int, str]]]:
+        """The latest full version's folder and the delta folders after it."""
+        full, deltas = None, []
+        for n, kind in self._committed():
+            folder = f"{self.path}/{kind}={n:06d}"
+            if kind == "v":
+                full, deltas = folder, []
+            else:
+                deltas.append((n, folder))
+        return full, deltas
+
     def current_path(self) -> str | None:
-        v = self.versions()
-        return f"{self.path}/v={v[-1]:06d}" if v else None
+        full, deltas = self._live()
+        return deltas[-1][1] if deltas else full
 
-    def _next_path(self) -> str:
+    def _next_path(self, kind: str = "v") -> str:
         fs, p = _fs(self.spark, self.path)
         highest = 0
         if fs.exists(p):
             for status in fs.listStatus(p):
                 m = _VERSION.match(status.getPath().getName())
                 if m:
-                    highest = max(highest, int(m.group(1)))
-        return f"{self.path}/v={highest + 1:06d}"
+                    highest = max(highest, int(m.group(2)))
+        return f"{self.path}/{kind}={highest + 1:06d}"
 
     # -- reads --------------------------------------------------------------
     def exists(self) -> bool:
         return self.current_path() is not None
 
     def read(self) -> DataFrame:
-        current = self.current_path()
-        if current is None:
+        full, deltas = self._live()
+        if full is None and not deltas:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(current)
+        parts = []
+        if full is not None:
+            parts.append(self.spark.read.schema(self.schema).parquet(full).withColumn("_seq", F.lit(0)))
+        if not deltas:
+            return parts[0].drop("_seq")
+        for n, folder in deltas:
+            parts.append(self.spark.read.schema(self.schema).parquet(folder).withColumn("_seq", F.lit(n)))
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        return one_row_per_key(union, self.key, ["_seq"]).select(*self.schema.fieldNames())
+
+    def compact(self) -> DataFrame:
+        """Fold the deltas into a new full version (readers then read one folder)."""
+        _, deltas = self._live()
+        if not deltas:
+            return self.read()
+        self.read().write.mode("error").parquet(self._next_path("v"))
+        return self.read()
 
     def is_empty(self) -> bool:
         current = self.current_path()
@@ -126,11 +162,13 @@ class KeyedTable:
         mode: str = "error",
         order_by: Sequence[str | Column] | None = None,
         unique: bool = False,
+        delta: bool = False,
     ) -> DataFrame:
         """Store ``df`` as a new version and return the stored table.
 
         ``unique=True`` tells the writer the rows already have distinct keys,
-        which skips the collapsing aggregation.
+        which skips the collapsing aggregation. ``delta=True`` (upsert only)
+        writes just the incoming rows as a delta version.
         """
         if mode not in ("error", "overwrite", "upsert"):
             raise ValueError(f"unknown mode {mode!r}")
@@ -145,6 +183,9 @@ class KeyedTable:
         if not unique:
             incoming = one_row_per_key(incoming, self.key, order_by)
         incoming = incoming.select(*self.schema.fieldNames())
+        if mode == "upsert" and delta and self.exists():
+            incoming.write.mode("error").parquet(self._next_path("delta"))
+            return self.read()
         if mode == "upsert" and self.exists():
             kept = self.read().join(incoming.select(*self.key), self.key, "left_anti")
             result = kept.unionByName(incoming)

@@ -4,9 +4,10 @@ The running per-film sums live in Spark's checkpointed state store (a
 streaming aggregation with a map-side partial step, so a hot film costs one
 partial row per partition per micro-batch). In update mode each micro-batch
 emits the changed films' full totals, and ``foreachBatch`` upserts them into a
-keyed table. Upserting totals is idempotent, so a micro-batch replayed after
-a restart changes nothing, and the checkpoint ensures no input file is read
-twice or skipped.
+keyed table as a delta version (the cost of a batch is its change, not the
+table), compacted now and then. Upserting totals is idempotent, so a
+micro-batch replayed after a restart changes nothing, and the checkpoint
+ensures no input file is read twice or skipped.
 """
 
 from __future__ import annotations
@@ -21,6 +22,10 @@ from cinemetry.session import run_folder
 from cinemetry.sources import KeyedTable, Tables, table_path
 from cinemetry.sources.keyed import _fs
 
+# Micro-batches write only their changed keys; every this many batches the
+# deltas are folded into a full version so reads stay one folder deep.
+COMPACT_EVERY = 20
+
 FILM_TOTALS = _struct(("movie_id", LONG), ("n_rows", LONG), ("n_ratings", LONG), ("rating_sum", DOUBLE))
 
 
@@ -81,7 +86,9 @@ def film_totals_stream(
     store = KeyedTable(spark, f"{state_dir}/film_totals", ["movie_id"], FILM_TOTALS)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, mode="upsert", unique=True)
+        store.write(batch, mode="upsert", unique=True, delta=True)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            store.compact()
 
     builder = (
         _running_totals(rating_stream(spark, source_path, files_per_trigger))
@@ -124,7 +131,9 @@ def streaming_catalog_upsert(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = R.catalog_from_sums(films, links, batch).select(*CATALOG.fieldNames())
-        catalog.write(rows, mode="upsert", unique=True)
+        catalog.write(rows, mode="upsert", unique=True, delta=True)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            catalog.compact()
 
     builder = (
         _running_totals(rating_stream(spark, table_path(tables_dir, "film_ratings")))

@@ -111,3 +111,17 @@ def test_sql_over_registered_views(spark, sf001):
     register_views(spark, sf001, ["films", "film_links"])
     n = spark.sql("SELECT count(*) FROM films f JOIN film_links l ON f.movie_id = l.movie_id").first()[0]
     assert n == spark.read.parquet(f"{sf001}/film_links.parquet").count()
+
+
+def test_keyed_delta_versions_and_compaction(spark, scratch_dir):
+    store = KeyedTable(spark, f"{scratch_dir}/t", ["k"], SCHEMA)
+    store.write(spark.createDataFrame([(1, "a", 1), (2, "b", 1)], SCHEMA))
+    store.write(spark.createDataFrame([(2, "B", 2), (3, "c", 2)], SCHEMA), mode="upsert", delta=True)
+    store.write(spark.createDataFrame([(3, "C", 3)], SCHEMA), mode="upsert", delta=True)
+    want = [(1, "a", 1), (2, "B", 2), (3, "C", 3)]
+    assert _rows(store.read()) == want
+    # replaying a delta changes nothing
+    store.write(spark.createDataFrame([(3, "C", 3)], SCHEMA), mode="upsert", delta=True)
+    assert _rows(store.read()) == want
+    assert _rows(store.compact()) == want
+    assert _rows(store.write(spark.createDataFrame([(4, "d", 4)], SCHEMA), mode="upsert")) == want + [(4, "d", 4)]
