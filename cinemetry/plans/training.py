@@ -204,9 +204,10 @@ def predict_from(
 
 
 def predict_ratings(
-    spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "error", show: bool = False
+    spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "error", show: bool = True
 ) -> DataFrame:
-    """Score every film to come with the forest and store the classes keyed by title."""
+    """Score every film to come with the forest, store the classes keyed by title
+    and show the first 20 stored rows in title order."""
     t = Tables(spark, tables_dir)
     ts = TrainingSet.build(spark, tables_dir)
     try:
@@ -217,4 +218,4 @@ def predict_ratings(
 
 def prediction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 stored predictions in title order."""
-    return preview(predict_ratings(spark, tables_dir))
+    return preview(predict_ratings(spark, tables_dir, show=False))
