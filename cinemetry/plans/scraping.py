@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinemetry.operators import pages as P
 from cinemetry.operators.html import Selector, anywhere, select_html
+from cinemetry.schemas import SCRAPED_FILMS
 from cinemetry.sources import Tables
 
 
@@ -86,9 +87,13 @@ def title_records_from(pages: DataFrame, widgets: DataFrame) -> DataFrame:
 
 
 def extract_title_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every crawled title page that passes the record checks as a 20-field nested record."""
+    """Every crawled title page that passes the record checks as a 20-field nested record.
+
+    The records have the scraped-record schema, so they feed the flattening
+    job directly.
+    """
     t = Tables(spark, tables_dir)
-    return title_records_from(t.title_pages, t.like_widgets)
+    return title_records_from(t.title_pages, t.like_widgets).select(*SCRAPED_FILMS.fieldNames())
 
 
 # A general-purpose selector set for ad-hoc inspection of stored pages: the

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cinemetry.plans.scraping import title_records_from
-from cinemetry.schemas import TITLE_PAGES
+from cinemetry.schemas import SCRAPED_FILMS, TITLE_PAGES
 from cinemetry.session import run_folder
 from cinemetry.sources import Tables, table_path
 from cinemetry.sources.markers import list_markers, read_marker, write_marker
@@ -39,12 +39,12 @@ def streaming_title_records(
         if read_marker(spark, marker) is not None:
             return
         folder = f"{state_dir}/records/batch={batch_id:012d}/{uuid.uuid4().hex[:12]}"
-        title_records_from(batch, widgets).write.parquet(folder)
+        title_records_from(batch, widgets).select(*SCRAPED_FILMS.fieldNames()).write.parquet(folder)
         write_marker(spark, marker, folder)
 
     builder = page_stream(spark, table_path(tables_dir, "title_pages")).writeStream.foreachBatch(extract)
     _run(builder, f"{state_dir}/checkpoint", max_batches=max_batches)
     folders = sorted(list_markers(spark, commits).values())
     if not folders:
-        return title_records_from(spark.createDataFrame([], TITLE_PAGES), widgets)
-    return spark.read.parquet(*folders)
+        return spark.createDataFrame([], SCRAPED_FILMS)
+    return spark.read.schema(SCRAPED_FILMS).parquet(*folders)
