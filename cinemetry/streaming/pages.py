@@ -27,7 +27,11 @@ def page_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
 
 
 def streaming_title_records(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_batches: int | None = None,
+    files_per_trigger: int = 1,
 ) -> DataFrame:
     """Nested film records extracted from a title-page stream, with stored like counts."""
     state_dir = (state_dir or run_folder(spark, "stream_title_records")).rstrip("/")
@@ -42,7 +46,7 @@ def streaming_title_records(
         title_records_from(batch, widgets).select(*SCRAPED_FILMS.fieldNames()).write.parquet(folder)
         write_marker(spark, marker, folder)
 
-    builder = page_stream(spark, table_path(tables_dir, "title_pages")).writeStream.foreachBatch(extract)
+    builder = page_stream(spark, table_path(tables_dir, "title_pages"), files_per_trigger).writeStream.foreachBatch(extract)
     _run(builder, f"{state_dir}/checkpoint", max_batches=max_batches)
     folders = sorted(list_markers(spark, commits).values())
     if not folders:

@@ -100,11 +100,17 @@ def film_totals_stream(
 
 
 def streaming_film_ratings(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_batches: int | None = None,
+    files_per_trigger: int = 1,
 ) -> DataFrame:
     """Per-film counts, mean and star class maintained over a rating stream."""
     state_dir = state_dir or run_folder(spark, "stream_film_ratings")
-    store = film_totals_stream(spark, table_path(tables_dir, "film_ratings"), state_dir, max_batches=max_batches)
+    store = film_totals_stream(
+        spark, table_path(tables_dir, "film_ratings"), state_dir, files_per_trigger, max_batches=max_batches
+    )
     totals = store.read()
     mean = R.mean_from_sums()
     return totals.select(
@@ -117,7 +123,11 @@ def streaming_film_ratings(
 
 
 def streaming_catalog_upsert(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    max_batches: int | None = None,
+    files_per_trigger: int = 1,
 ) -> DataFrame:
     """Upsert the rated catalogue from a rating stream; films and links are static.
 
@@ -136,7 +146,7 @@ def streaming_catalog_upsert(
             catalog.compact()
 
     builder = (
-        _running_totals(rating_stream(spark, table_path(tables_dir, "film_ratings")))
+        _running_totals(rating_stream(spark, table_path(tables_dir, "film_ratings"), files_per_trigger))
         .writeStream.outputMode("update")
         .foreachBatch(upsert)
     )
