@@ -98,11 +98,12 @@ class Element:
 
 
 class Document(Element):
-    __slots__ = ("by_tag",)
+    __slots__ = ("by_tag", "by_id")
 
     def __init__(self):
         super().__init__("#document", {}, None, 0)
         self.by_tag: dict[str, list[Element]] = {}
+        self.by_id: dict[str, list[Element]] = {}
 
 
 class _TreeBuilder(HTMLParser):
@@ -128,6 +129,8 @@ class _TreeBuilder(HTMLParser):
         el = Element(tag, values, parent, self._next())
         parent.children.append(el)
         self.doc.by_tag.setdefault(tag, []).append(el)
+        if "id" in values:
+            self.doc.by_id.setdefault(values["id"], []).append(el)
         if tag not in VOID_TAGS:
             self.stack.append(el)
 
@@ -220,13 +223,23 @@ class Selector:
     attr: str | None = None
 
 
+def _candidates(doc: Document, ctx: Element, step: Step):
+    """Elements a step may match below ``ctx``, using the document's indexes from the root."""
+    if not step.deep:
+        return ctx.elements()
+    if ctx is doc:
+        if step.tag != "*":
+            return doc.by_tag.get(step.tag, [])
+        wanted_id = dict(step.attrs).get("id")
+        if wanted_id is not None:
+            return doc.by_id.get(wanted_id, [])
+    return ctx.descendants()
+
+
 def _apply_step(doc: Document, context: list[Element], step: Step) -> list[Element]:
     found: dict[int, Element] = {}
     for ctx in context:
-        if step.deep:
-            candidates = doc.by_tag.get(step.tag, []) if (ctx is doc and step.tag != "*") else ctx.descendants()
-        else:
-            candidates = ctx.elements()
+        candidates = _candidates(doc, ctx, step)
         for el in candidates:
             if el.order not in found and step.matches(el):
                 found[el.order] = el
