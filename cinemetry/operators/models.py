@@ -267,22 +267,39 @@ class TrainedModels:
         return out.withColumn("prediction", majority_vote(names)).drop(*names)
 
 
-def train_trees(train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED) -> TrainedModels:
-    bins = max_bins(sizes, categorical)
-    tree = DecisionTreeClassifier(
-        featuresCol="features", labelCol="label", impurity="gini", maxDepth=TREE_DEPTH, maxBins=bins, seed=seed
+def train_tree(train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED):
+    """One Gini decision tree of depth 8 over the assembled features."""
+    return DecisionTreeClassifier(
+        featuresCol="features",
+        labelCol="label",
+        impurity="gini",
+        maxDepth=TREE_DEPTH,
+        maxBins=max_bins(sizes, categorical),
+        seed=seed,
     ).fit(train_features)
-    forest = RandomForestClassifier(
+
+
+def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED):
+    """Six such trees on bootstrap samples, each split on a random feature subset."""
+    return RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
         impurity="gini",
         maxDepth=TREE_DEPTH,
-        maxBins=bins,
+        maxBins=max_bins(sizes, categorical),
         numTrees=N_TREES,
         featureSubsetStrategy="auto",
         seed=seed,
     ).fit(train_features)
-    return TrainedModels(tree, forest, sizes, categorical)
+
+
+def train_trees(train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED) -> TrainedModels:
+    return TrainedModels(
+        train_tree(train_features, sizes, categorical, seed),
+        train_forest(train_features, sizes, categorical, seed),
+        sizes,
+        categorical,
+    )
 
 
 # -- naive bayes --------------------------------------------------------------------------
