@@ -37,21 +37,24 @@ def fx_last_wins(fx: DataFrame, order: str = "line_no") -> DataFrame:
     return fx.groupBy("code").agg(F.max_by("rate", order).alias("rate"))
 
 
-def _rate_table(fx: DataFrame) -> DataFrame:
-    rates = fx_last_wins(fx)
+def _rate_table(fx: DataFrame, order: str = "line_no") -> DataFrame:
+    rates = fx_last_wins(fx, order)
     if rates.count() <= FX_BROADCAST_MAX_ROWS:
         return F.broadcast(rates)
     return rates
 
 
-def with_prices_usd(records: DataFrame, fx: DataFrame, fields=("budget", "gross")) -> DataFrame:
+def with_prices_usd(
+    records: DataFrame, fx: DataFrame, fields=("budget", "gross"), fx_order: str = "line_no"
+) -> DataFrame:
     """Add ``<field>_usd`` (bigint) for each price list field.
 
     The first list item is stripped; an empty list gives null, an empty
     packed text 0; an amount whose text starts with a known code is converted
     at that code's rate, truncated toward zero; others pass unconverted.
+    ``fx_order`` names the rate table's line-order column.
     """
-    rates = _rate_table(fx)
+    rates = _rate_table(fx, fx_order)
     out = records
     for f in fields:
         s = strip_ws(first_item(f))
@@ -132,10 +135,10 @@ def duration_minutes() -> Column:
     return parse_duration(strip_ws(last_item("duration")))
 
 
-def normalize_records(records: DataFrame, fx: DataFrame) -> DataFrame:
+def normalize_records(records: DataFrame, fx: DataFrame, fx_order: str = "line_no") -> DataFrame:
     """Nested records to the 27 flat metadata columns; rejected records are left out."""
     valid = records.where(reject_reason().isNull())
-    priced = with_prices_usd(valid, fx)
+    priced = with_prices_usd(valid, fx, fx_order=fx_order)
     flat = priced.select(
         F.col("movie_imdb_link"),
         F.col("movie_title"),

@@ -55,8 +55,9 @@ def read_csv(
 
     Every cell is read as text first, so the header decides which column is
     which whatever the file's order; the declared types are applied after.
-    With ``blank_text`` an empty text cell reads as '' rather than null.
-    ``multiline`` allows quoted line breaks (files are then read whole).
+    A declared column the header lacks reads as null. With ``blank_text`` an
+    empty text cell reads as '' rather than null. ``multiline`` allows quoted
+    line breaks (files are then read whole).
     """
     raw = (
         spark.read.options(**_CSV_OPTIONS)
@@ -65,9 +66,10 @@ def read_csv(
         .option("mode", "FAILFAST")
         .csv(path)
     )
+    present = set(raw.columns)
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`")
+        c = F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast(T.StringType())
         if isinstance(f.dataType, T.StringType):
             cols.append((F.coalesce(c, F.lit("")) if blank_text else c).alias(f.name))
         else:
