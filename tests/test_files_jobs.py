@@ -61,8 +61,8 @@ def test_metadata_csv_file_is_cleaned_and_keyed(spark, scratch_dir):
     # made-up upcoming films for the test: columns out of order, padding, a repeat
     with open(f"{scratch_dir}/upcoming.csv", "w", newline="") as f:
         f.write("actor_3_name,movie_title,budget,language,duration\r\n"
-                "x,Sing ,,None,\r\n"
-                "x,Sing ,,None,\r\n"
+                "x,Sing\xa0,,None,\r\n"
+                "x,Sing\xa0,,None,\r\n"
                 "y,\"Up, Again\",100,,90\r\n")
     stored = files.load_metadata_file(spark, f"{scratch_dir}/upcoming.csv", target=f"{scratch_dir}/t", upcoming=True)
     got = {r.movie_title: (r.budget, r.language, r.duration, r.title_year, r.color) for r in stored.collect()}

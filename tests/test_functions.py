@@ -99,7 +99,7 @@ def test_join_sorted_list_sorts_before_stripping(spark):
 
 
 def test_first_non_blank(spark):
-    got = _eval(spark, first_non_blank, [["\n", " 2.35 : 1 "], [], [" ", ""]], T.ArrayType(T.StringType()))
+    got = _eval(spark, first_non_blank, [["\n", " 2.35 : 1 "], [], ["\xa0", ""]], T.ArrayType(T.StringType()))
     assert got == ["2.35 : 1", "", ""]
 
 
@@ -110,20 +110,20 @@ def test_grouped_count(spark):
 
 
 def test_strip_removes_unicode_white_space(spark):
-    values = ["\tSing ", " a b ", " x\n", "", None, "  "]
+    values = ["\tSing\xa0", " a b ", "\u2003x\n", "", None, "\xa0\xa0"]
     assert _eval(spark, strip_ws, values, T.StringType()) == [
         None if v is None else v.strip() for v in values
     ]
 
 
 @settings(max_examples=30, deadline=None)
-@given(st.lists(st.text(alphabet=" \t\n  　abé", max_size=8), min_size=1, max_size=20))
+@given(st.lists(st.text(alphabet=" \t\n\xa0\u2003\u3000abé", max_size=8), min_size=1, max_size=20))
 def test_strip_matches_python(spark, values):
     assert _eval(spark, strip_ws, values, T.StringType()) == [v.strip() for v in values]
 
 
 def test_strip_non_ascii(spark):
-    assert _eval(spark, strip_non_ascii, ["Avatar ", "García", "a\U0001f600b", None], T.StringType()) == [
+    assert _eval(spark, strip_non_ascii, ["Avatar\xa0", "García", "a\U0001f600b", None], T.StringType()) == [
         "Avatar",
         "Garca",
         "ab",
