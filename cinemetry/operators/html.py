@@ -152,10 +152,17 @@ class _TreeBuilder(HTMLParser):
 
 
 def parse_html(html: str) -> Document:
-    """Parse a page leniently into a tree of elements and text nodes."""
+    """Parse a page leniently into a tree of elements and text nodes.
+
+    Should the tokenizer give up on some broken markup, the tree built so far
+    is kept, so one bad page never fails a job.
+    """
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    try:
+        builder.feed(html)
+        builder.close()
+    except Exception:
+        pass
     return builder.doc
 
 

@@ -1,7 +1,8 @@
 """Extracting film records from title pages that arrive as a stream.
 
-Each micro-batch runs the batch extraction (one parse per page, like-count
-joins against the stored widgets) through ``foreachBatch`` and writes its
+The stored widgets are parsed once, before the stream starts, into the
+latest-like table. Each micro-batch runs the batch extraction (one parse per
+page, one like join) through ``foreachBatch`` and writes its
 records into a fresh folder, then a commit marker named by the batch id. A
 batch replayed after a restart writes a new folder and finds its marker
 already present, so it is never counted twice; readers see only committed
@@ -14,9 +15,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetry.plans.scraping import title_records_from
+from cinemetry.operators import pages as P
 from cinemetry.schemas import SCRAPED_FILMS, TITLE_PAGES
-from cinemetry.session import run_folder
+from cinemetry.session import checkpoint_root, run_folder
 from cinemetry.sources import Tables, table_path
 from cinemetry.sources.markers import list_markers, read_marker, write_marker
 from cinemetry.streaming.ratings import _run, parquet_stream
@@ -35,7 +36,9 @@ def streaming_title_records(
 ) -> DataFrame:
     """Nested film records extracted from a title-page stream, with stored like counts."""
     state_dir = (state_dir or run_folder(spark, "stream_title_records")).rstrip("/")
-    widgets = Tables(spark, tables_dir).like_widgets
+    checkpoint_root(spark)
+    # the stored widgets are static: parse them once into the latest-like table
+    likes = P.entity_like_counts(P.widget_like_counts(Tables(spark, tables_dir).like_widgets)).checkpoint(eager=True)
     commits = f"{state_dir}/commits"
 
     def extract(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +46,8 @@ def streaming_title_records(
         if read_marker(spark, marker) is not None:
             return
         folder = f"{state_dir}/records/batch={batch_id:012d}/{uuid.uuid4().hex[:12]}"
-        title_records_from(batch, widgets).select(*SCRAPED_FILMS.fieldNames()).write.parquet(folder)
+        fields = P.page_fields(P.title_page_matches(batch))
+        P.title_records(fields, likes).select(*SCRAPED_FILMS.fieldNames()).write.parquet(folder)
         write_marker(spark, marker, folder)
 
     builder = page_stream(spark, table_path(tables_dir, "title_pages"), files_per_trigger).writeStream.foreachBatch(extract)
