@@ -33,6 +33,10 @@ SPLIT_SEED = "17"
 FOREST_SEED = 17
 TREE_DEPTH = 8
 N_TREES = 6
+# Memory for the split statistics of one pass over the data. The number of
+# bins grows with the largest vocabulary (directors, actors), so a larger
+# budget lets each pass split more tree nodes at once.
+TREE_MEMORY_MB = 512
 
 TRAINING_COLUMNS = [
     "movie_title",
@@ -275,6 +279,7 @@ def train_tree(train_features: DataFrame, sizes: dict[str, int], categorical: se
         impurity="gini",
         maxDepth=TREE_DEPTH,
         maxBins=max_bins(sizes, categorical),
+        maxMemoryInMB=TREE_MEMORY_MB,
         seed=seed,
     ).fit(train_features)
 
@@ -289,6 +294,7 @@ def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical:
         maxBins=max_bins(sizes, categorical),
         numTrees=N_TREES,
         featureSubsetStrategy="auto",
+        maxMemoryInMB=TREE_MEMORY_MB,
         seed=seed,
     ).fit(train_features)
 
