@@ -142,12 +142,25 @@ class Vocabulary:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> Vocabulary:
-        table = vocabulary(rows, columns)
-        counted = {r["column_name"]: int(r["n_values"]) for r in table.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_values")).collect()}
+        """Rank the values and keep the finished table in the shared checkpoint folder.
+
+        Encoding joins read the stored table instead of re-running the
+        ranking, and only the per-column sizes reach the driver.
+        """
+        table = vocabulary(rows, columns).checkpoint(eager=True)
+        counted = {
+            r["column_name"]: int(r["n_values"])
+            for r in table.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_values")).collect()
+        }
         return cls(table, {c: counted.get(c, 0) for c in columns})
 
     def encode(self, df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, names=FEATURE_CODE_NAMES) -> DataFrame:
-        """Add a code column per feature; unseen or null values get the vocabulary size."""
+        """Add a code column per feature; unseen or null values get the vocabulary size.
+
+        A column's vocabulary is broadcast only when its counted size is under
+        the bound; otherwise the join shuffles and adaptive execution splits
+        a hot value's partition.
+        """
         out = df
         for c in columns:
             code = names[c]
@@ -156,7 +169,7 @@ class Vocabulary:
             )
             if self.sizes.get(c, 0) <= BROADCAST_MAX_VALUES:
                 lookup = F.broadcast(lookup)
-            out = out.join(lookup, out[c].eqNullSafe(lookup[f"_v_{c}"]), "left")
+            out = out.join(lookup, out[c] == lookup[f"_v_{c}"], "left")
             out = out.withColumn(code, F.coalesce(F.col(f"_i_{c}"), F.lit(self.sizes.get(c, 0))).cast("int")).drop(
                 f"_v_{c}", f"_i_{c}"
             )
