@@ -71,3 +71,20 @@ def test_monthly_refresh_resumes(spark, scratch_dir):
 def test_upsert_merge_equals_full_build(spark, sf001):
     merged = catalog.catalog_upsert_merge(spark, sf001)
     assert _sorted(merged) == _sorted(catalog.rated_catalog(spark, sf001))
+
+
+def test_catalog_stream_restart(spark, sf001, scratch_dir):
+    from cinemetry.streaming.ratings import streaming_catalog_upsert
+
+    tables = f"{scratch_dir}/tables"
+    ratings = spark.read.schema(FILM_RATINGS).parquet(f"{sf001}/film_ratings.parquet")
+    ratings.repartition(5).write.parquet(f"{tables}/film_ratings.parquet")
+    spark.read.parquet(f"{sf001}/films.parquet").write.parquet(f"{tables}/films.parquet")
+    spark.read.parquet(f"{sf001}/film_links.parquet").write.parquet(f"{tables}/film_links.parquet")
+    state = f"{scratch_dir}/state"
+    partial = streaming_catalog_upsert(spark, tables, state_dir=state, max_batches=2)
+    assert 0 < partial.count() <= catalog.rated_catalog(spark, tables).count()
+    final = streaming_catalog_upsert(spark, tables, state_dir=state)
+    assert _sorted(final) == _sorted(catalog.rated_catalog(spark, tables))
+    again = streaming_catalog_upsert(spark, tables, state_dir=state)
+    assert _sorted(again) == _sorted(final)
