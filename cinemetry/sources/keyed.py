@@ -98,10 +98,12 @@ class KeyedTable:
         """Committed version numbers (full and delta), oldest first."""
         return [n for n, _ in self._committed()]
 
-    def _live(self) -> tuple[str | None, list[tuple[int, str]]]:
-        """The latest full version's folder and the delta folders after it."""
+    def _live(self, version: int | None = None) -> tuple[str | None, list[tuple[int, str]]]:
+        """The latest full version's folder and the delta folders after it (up to ``version``)."""
         full, deltas = None, []
         for n, kind in self._committed():
+            if version is not None and n > version:
+                break
             folder = f"{self.path}/{kind}={n:06d}"
             if kind == "v":
                 full, deltas = folder, []
@@ -127,8 +129,9 @@ class KeyedTable:
     def exists(self) -> bool:
         return self.current_path() is not None
 
-    def read(self) -> DataFrame:
-        full, deltas = self._live()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as of its latest committed version, or as of ``version``."""
+        full, deltas = self._live(version)
         if full is None and not deltas:
             return self.spark.createDataFrame([], self.schema)
         parts = []

@@ -125,3 +125,14 @@ def test_keyed_delta_versions_and_compaction(spark, scratch_dir):
     assert _rows(store.read()) == want
     assert _rows(store.compact()) == want
     assert _rows(store.write(spark.createDataFrame([(4, "d", 4)], SCHEMA), mode="upsert")) == want + [(4, "d", 4)]
+
+
+def test_keyed_reads_old_versions(spark, scratch_dir):
+    store = KeyedTable(spark, f"{scratch_dir}/t", ["k"], SCHEMA)
+    store.write(spark.createDataFrame([(1, "a", 1)], SCHEMA))
+    store.write(spark.createDataFrame([(1, "b", 2)], SCHEMA), mode="upsert", delta=True)
+    store.write(spark.createDataFrame([(2, "c", 3)], SCHEMA), mode="upsert")
+    v1, v2, v3 = store.versions()
+    assert _rows(store.read(v1)) == [(1, "a", 1)]
+    assert _rows(store.read(v2)) == [(1, "b", 2)]
+    assert _rows(store.read(v3)) == _rows(store.read()) == [(1, "b", 2), (2, "c", 3)]
