@@ -19,9 +19,13 @@ _CSV_OPTIONS = {
 
 
 def write_json_lines(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with JSON lines, one object per row (one file on request)."""
+    """Write JSON lines into a new folder ``path``, one object per row (one file on request).
+
+    An existing folder is refused, never deleted: callers write each run
+    into a fresh folder, which then holds exactly this run's rows.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("ignoreNullFields", "true").json(path)
+    out.write.mode("error").option("ignoreNullFields", "true").json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -39,9 +43,12 @@ def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return df.repartition(spark.sparkContext.defaultParallelism)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headered CSV folder; nulls become empty cells and '' is written quoted."""
-    df.write.mode(mode).options(**_CSV_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a headered CSV into a new folder; nulls become empty cells and '' is written quoted.
+
+    An existing folder is refused, never deleted.
+    """
+    df.write.mode("error").options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(
