@@ -145,3 +145,27 @@ def test_pages_plan_has_one_python_stage(spark, sf001):
     assert "BatchEvalPython" not in plan
     # pages are parsed once (then checkpointed) and widgets once
     assert plan.count("MapInArrow") == 1
+
+
+def test_select_html_with_caller_selectors(spark):
+    from cinemetry.operators.html import select_html
+
+    # made-up pages for the test, including a missing and an empty one
+    pages = spark.createDataFrame(
+        [
+            (1, "<ul><li><a href='/a'>A</a><li><a href='/b'>B &amp; C</a></ul>"),
+            (2, None),
+            (3, ""),
+            (4, "<div id='x'><p>one<p>two</div><a href='/c'>C</a>"),
+        ],
+        "page_id long, html string",
+    )
+    selectors = {
+        "links": Selector((anywhere("a"),), "attr", "href"),
+        "link_texts": Selector((anywhere("li"), child("a"))),
+        "paragraphs": Selector((anywhere("*", id="x"), child("p"))),
+    }
+    got = {r["page_id"]: r for r in select_html(pages, selectors, keep=("page_id",), min_partitions=3).collect()}
+    assert got[1]["links"] == ["/a", "/b"] and got[1]["link_texts"] == ["A", "B & C"]
+    assert got[2]["links"] == [] and got[3]["paragraphs"] == []
+    assert got[4]["paragraphs"] == ["one", "two"] and got[4]["links"] == ["/c"]
