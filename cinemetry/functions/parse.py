@@ -103,9 +103,8 @@ def parse_duration(s: str | Column) -> Column:
     # everything after the first 'h'
     after_h = F.substr(c, F.instr(c, "h") + F.lit(1))
     hours = int_or_null(before_h)
-    minutes = F.when(F.instr(after_h, "min") > 0, int_or_null(F.substring_index(strip_ws(after_h), "min", 1))).otherwise(
-        F.lit(0)
-    )
+    minutes_text = F.substring_index(strip_ws(after_h), "min", 1)
+    minutes = F.when(F.instr(after_h, "min") > 0, int_or_null(minutes_text)).otherwise(F.lit(0))
     with_min = F.when(F.instr(c, "h") > 0, hours * 60 + minutes).otherwise(
         int_or_null(F.substring_index(F.regexp_replace(c, ",", ""), "min", 1))
     )

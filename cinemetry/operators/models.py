@@ -84,7 +84,9 @@ def _value_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def vocabulary(rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, n_partitions: int | None = None) -> DataFrame:
+def vocabulary(
+    rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, n_partitions: int | None = None
+) -> DataFrame:
     """Distinct values of each column with their 0-based code-point-order index.
 
     Columns: column_name, value, index. The ranking is distributed: values
@@ -110,7 +112,8 @@ def vocabulary(rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, n
     earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     # one row per (column, partition): bounded by the partition count
-    return numbered.join(F.broadcast(offsets.select("column_name", "_part", "_first", "_offset")), ["column_name", "_part"]).select(
+    offsets = F.broadcast(offsets.select("column_name", "_part", "_first", "_offset"))
+    return numbered.join(offsets, ["column_name", "_part"]).select(
         "column_name",
         "value",
         (F.col("_offset") + F.col("_pos") - F.col("_first")).cast("int").alias("index"),
@@ -124,7 +127,9 @@ def vocabulary_sizes(rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATU
     )
 
 
-def approx_vocabulary_sizes(rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, lg_config_k: int = 12) -> DataFrame:
+def approx_vocabulary_sizes(
+    rows: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, lg_config_k: int = 12
+) -> DataFrame:
     """Estimated distinct counts per column from HLL sketches, one aggregation pass."""
     est = rows.agg(
         *[F.round(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_config_k)), 0).alias(c) for c in columns]
@@ -154,7 +159,9 @@ class Vocabulary:
         }
         return cls(table, {c: counted.get(c, 0) for c in columns})
 
-    def encode(self, df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, names=FEATURE_CODE_NAMES) -> DataFrame:
+    def encode(
+        self, df: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES, names=FEATURE_CODE_NAMES
+    ) -> DataFrame:
         """Add a code column per feature; unseen or null values get the vocabulary size.
 
         A column's vocabulary is broadcast only when its counted size is under
@@ -312,7 +319,9 @@ def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical:
     ).fit(train_features)
 
 
-def train_trees(train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED) -> TrainedModels:
+def train_trees(
+    train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED
+) -> TrainedModels:
     return TrainedModels(
         train_tree(train_features, sizes, categorical, seed),
         train_forest(train_features, sizes, categorical, seed),

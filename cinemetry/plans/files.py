@@ -28,7 +28,11 @@ from cinemetry.sources import (
 )
 
 MOVIES_CSV = T.StructType(
-    [T.StructField("movieId", T.LongType()), T.StructField("title", T.StringType()), T.StructField("genres", T.StringType())]
+    [
+        T.StructField("movieId", T.LongType()),
+        T.StructField("title", T.StringType()),
+        T.StructField("genres", T.StringType()),
+    ]
 )
 RATINGS_CSV = T.StructType([T.StructField("movieId", T.LongType()), T.StructField("rating", T.DoubleType())])
 LINKS_CSV = T.StructType([T.StructField("movieId", T.LongType()), T.StructField("imdbId", T.LongType())])

@@ -49,7 +49,9 @@ def page_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def page_director(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _fields(spark, tables_dir).select(
-        "page_id", F.col("director.director_name").alias("director_name"), F.col("director.director_link").alias("director_link")
+        "page_id",
+        F.col("director.director_name").alias("director_name"),
+        F.col("director.director_link").alias("director_link"),
     )
 
 

@@ -136,7 +136,9 @@ def _validation_predictions(fm: FittedModels) -> DataFrame:
     keep = ["movie_title", "movieid", F.col("label").cast("int").alias("label"), "prediction"]
     tree = fm.trees.predict_tree(valid).select(F.lit("decision_tree").alias("model"), *keep)
     forest = fm.trees.predict_forest(valid).select(F.lit("random_forest").alias("model"), *keep)
-    nb = _naive_bayes(fm.ts).select(F.lit("naive_bayes").alias("model"), "movie_title", "movieid", "label", "prediction")
+    nb = _naive_bayes(fm.ts).select(
+        F.lit("naive_bayes").alias("model"), "movie_title", "movieid", "label", "prediction"
+    )
     return tree.unionByName(forest).unionByName(nb).withColumn("correct", F.col("prediction") == F.col("label"))
 
 

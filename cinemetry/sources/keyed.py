@@ -66,9 +66,8 @@ def one_row_per_key(
         picked = F.max_by(row, order)
     else:
         picked = F.min(row)
-    return df.groupBy(*key).agg(picked.alias("_row")).select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(
-        *df.columns
-    )
+    collapsed = df.groupBy(*key).agg(picked.alias("_row"))
+    return collapsed.select(*key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
 class KeyedTable:

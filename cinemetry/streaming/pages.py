@@ -50,7 +50,8 @@ def streaming_title_records(
         P.title_records(fields, likes).select(*SCRAPED_FILMS.fieldNames()).write.parquet(folder)
         write_marker(spark, marker, folder)
 
-    builder = page_stream(spark, table_path(tables_dir, "title_pages"), files_per_trigger).writeStream.foreachBatch(extract)
+    stream = page_stream(spark, table_path(tables_dir, "title_pages"), files_per_trigger)
+    builder = stream.writeStream.foreachBatch(extract)
     _run(builder, f"{state_dir}/checkpoint", max_batches=max_batches)
     folders = sorted(list_markers(spark, commits).values())
     if not folders:
