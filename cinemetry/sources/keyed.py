@@ -1,10 +1,11 @@
 """Keyed tables on plain Parquet folders: one row per key, atomic versions.
 
-A keyed table lives in a folder of numbered versions (``v=000001``, ...).
-Every write produces a complete new version next to the old ones; a version
-counts only once Spark's job commit has written its ``_SUCCESS`` marker, so
-readers never see a half-written table, and a job may read the current
-version while writing the next one.
+A keyed table lives in a folder of numbered versions: full versions
+(``v=000001``, ...) and delta versions (``delta=000002``, ...). Every write
+adds a new version next to the old ones; a version counts only once Spark's
+job commit has written its ``_SUCCESS`` marker, so readers never see a
+half-written table, a job may read the current version while writing the
+next one, and any committed version can be read again later.
 
 Writes enforce the key: rows with a null key are rejected and several rows
 for one key collapse to one (the greatest ``order_by`` value wins when given,
