@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions import numeric_id_from_url
+from cinemetry.operators.joins import lookup_join
 from cinemetry.schemas import CATEGORICAL_FEATURES, CONTINUOUS_FEATURES, FEATURE_CODE_NAMES, N_CLASSES
 from cinemetry.session import checkpoint_root
 
@@ -165,20 +166,30 @@ class Vocabulary:
         """Add a code column per feature; unseen or null values get the vocabulary size.
 
         A column's vocabulary is broadcast only when its counted size is under
-        the bound; otherwise the join shuffles and adaptive execution splits
-        a hot value's partition.
+        the bound; otherwise it joins by shuffle with hot values split off
+        (see ``cinemetry.operators.joins``).
         """
         out = df
         for c in columns:
             code = names[c]
-            lookup = self.table.where(F.col("column_name") == c).select(
-                F.col("value").alias(f"_v_{c}"), F.col("index").alias(f"_i_{c}")
-            )
             if self.sizes.get(c, 0) <= BROADCAST_MAX_VALUES:
-                lookup = F.broadcast(lookup)
-            out = out.join(lookup, out[c] == lookup[f"_v_{c}"], "left")
+                lookup = F.broadcast(
+                    self.table.where(F.col("column_name") == c).select(
+                        F.col("value").alias(f"_v_{c}"), F.col("index").alias(f"_i_{c}")
+                    )
+                )
+                out = out.join(lookup, out[c] == lookup[f"_v_{c}"], "left").drop(f"_v_{c}")
+            else:
+                # a large vocabulary is joined by shuffle, with values that
+                # cover a large share of the rows (one language, say) split off
+                lookup = self.table.where(F.col("column_name") == c).select(
+                    F.col("value").alias(c), F.col("index").alias(f"_i_{c}")
+                )
+                # the split join reads its input several times: fix it first
+                checkpoint_root(out.sparkSession)
+                out = lookup_join(out.checkpoint(eager=True), lookup, [c], "left")
             out = out.withColumn(code, F.coalesce(F.col(f"_i_{c}"), F.lit(self.sizes.get(c, 0))).cast("int")).drop(
-                f"_v_{c}", f"_i_{c}"
+                f"_i_{c}"
             )
         return out
 

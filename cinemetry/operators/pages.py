@@ -23,6 +23,7 @@ from cinemetry.functions import (
     title_id,
 )
 from cinemetry.operators.html import Selector, anywhere, child, select_html
+from cinemetry.operators.joins import lookup_join
 from cinemetry.session import checkpoint_root
 
 
@@ -188,11 +189,16 @@ def cast_members(fields: DataFrame) -> DataFrame:
 
 
 def cast_with_likes(members: DataFrame, entity_likes: DataFrame) -> DataFrame:
-    """Attach the latest like text of each member's person id (null when none)."""
-    people = _lookup(entity_likes, "person_name_id", "person_id", "like_text")
+    """Attach the latest like text of each member's person id (null when none).
+
+    The members are checkpointed (they come from the page parse) and joined
+    with hot person ids split off the shuffle.
+    """
+    checkpoint_root(members.sparkSession)
+    people = _lookup(entity_likes, "person_name_id", "person_id", "like_text").checkpoint(eager=True)
+    with_ids = members.withColumn("person_id", person_id("actor_link")).checkpoint(eager=True)
     return (
-        members.withColumn("person_id", person_id("actor_link"))
-        .join(people, "person_id", "left")
+        lookup_join(with_ids, people, ["person_id"], "left")
         .select("page_id", "position", "actor_name", "actor_link", "person_id", "like_text")
         .withColumn("likes", parse_likes("like_text"))
     )
@@ -238,8 +244,10 @@ def title_records(fields: DataFrame, entity_likes: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("actor_link"),
     )
     lookups = cast.unionByName(directors).unionByName(films)
-    likes = entity_likes.select("entity_type", "entity_id", "like_text")
-    looked_up = lookups.join(likes, ["entity_type", "entity_id"], "left")
+    # one row per entity; read twice by the split join below, so fixed once
+    likes = entity_likes.select("entity_type", "entity_id", "like_text").checkpoint(eager=True)
+    # one person can appear in a large share of all casts: split such keys off
+    looked_up = lookup_join(lookups, likes, ["entity_type", "entity_id"], "left")
     kind = F.col("kind")
     per_page = looked_up.groupBy("page_id").agg(
         F.array_sort(

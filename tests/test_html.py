@@ -143,8 +143,8 @@ def test_pages_plan_has_one_python_stage(spark, sf001):
 
     plan = extract_title_records(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
-    # pages are parsed once (then checkpointed) and widgets once
-    assert plan.count("MapInArrow") == 1
+    # pages and widgets are each parsed once, into checkpoints the plan reads
+    assert plan.count("MapInArrow") == 0
 
 
 def test_select_html_with_caller_selectors(spark):
