@@ -18,6 +18,7 @@ from pyspark.sql import SparkSession
 
 
 def resolve(job: str):
+    """The job function named by ``<module>.<function>`` under the package."""
     module_name, _, function_name = job.rpartition(".")
     if not module_name:
         raise SystemExit(f"name the job as <module>.<function>, e.g. plans.catalog.build_catalog, not {job!r}")
@@ -29,6 +30,7 @@ def resolve(job: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line, run the job and show or save its result."""
     parser = argparse.ArgumentParser(prog="python -m cinemetry", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="module path and function, e.g. plans.catalog.build_catalog")
     parser.add_argument("tables_dir", help="folder holding one Parquet table per input")

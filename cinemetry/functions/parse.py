@@ -45,10 +45,12 @@ def entity_id_from_url(url: str | Column, prefix: str) -> Column:
 
 
 def person_id(url: str | Column) -> Column:
+    """Person id ('nm' + 7 or more digits) of a link, else null."""
     return entity_id_from_url(url, "nm")
 
 
 def title_id(url: str | Column) -> Column:
+    """Title id ('tt' + 7 or more digits) of a link, else null."""
     return entity_id_from_url(url, "tt")
 
 
@@ -141,6 +143,7 @@ def first_item(items: str | Column) -> Column:
 
 
 def last_item(items: str | Column) -> Column:
+    """Last list item unchanged; empty or null list gives null."""
     return F.try_element_at(_col(items), F.lit(-1))
 
 
@@ -159,6 +162,7 @@ def grouped_count(s: str | Column, first_word: bool = False) -> Column:
 
 
 def parse_year(s: str | Column) -> Column:
+    """Year text, stripped, as an integer; anything else gives null."""
     return int_or_null(s)
 
 

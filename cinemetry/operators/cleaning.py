@@ -61,6 +61,7 @@ def metadata_imdb_ids(metadata: DataFrame) -> DataFrame:
 
 
 def ascii_titles(films: DataFrame) -> DataFrame:
+    """Film titles with every character above U+007F removed."""
     return films.select("movie_id", strip_non_ascii("title").alias("ascii_title"))
 
 

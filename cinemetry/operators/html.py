@@ -302,6 +302,7 @@ def evaluate(doc: Document, selector: Selector) -> list[str]:
 
 
 def evaluate_all(html: str | None, selectors: Mapping[str, Selector]) -> dict[str, list[str]]:
+    """Every selector's values on one page (empty lists for a missing page)."""
     if html is None:
         return {name: [] for name in selectors}
     doc = parse_html(html)

@@ -246,6 +246,7 @@ def with_features(
 
 
 def max_bins(sizes: dict[str, int], categorical: set[str]) -> int:
+    """Bins for the trees: at least 32 and at least the largest declared arity."""
     largest = max([sizes[c] + 1 for c in categorical] or [0])
     return max(32, largest)
 
@@ -333,6 +334,7 @@ def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical:
 def train_trees(
     train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED
 ) -> TrainedModels:
+    """Fit the decision tree and the random forest on the same features."""
     return TrainedModels(
         train_tree(train_features, sizes, categorical, seed),
         train_forest(train_features, sizes, categorical, seed),

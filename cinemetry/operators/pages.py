@@ -102,6 +102,7 @@ def cast_list() -> Column:
 
 
 def director_struct() -> Column:
+    """Director name and absolute link of the first director link; null if either is missing."""
     name = first_item("director_name")
     href = first_item("director_link")
     return F.when(
@@ -111,6 +112,7 @@ def director_struct() -> Column:
 
 
 def votes() -> Column:
+    """Vote count: first rating-count text without commas, as an integer."""
     return grouped_count(first_item("rating_count"))
 
 

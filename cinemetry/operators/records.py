@@ -120,6 +120,7 @@ def reject_reason() -> Column:
 
 
 def first_item_columns() -> list[Column]:
+    """Language, country, colour, content rating, year, score and votes of a record."""
     return [
         first_item("language").alias("language"),
         first_item("country").alias("country"),
@@ -132,6 +133,7 @@ def first_item_columns() -> list[Column]:
 
 
 def duration_minutes() -> Column:
+    """Minutes from the last duration text of a record, stripped."""
     return parse_duration(strip_ws(last_item("duration")))
 
 
@@ -166,6 +168,7 @@ def normalize_records(records: DataFrame, fx: DataFrame, fx_order: str = "line_n
 
 
 def normalize_rejects(records: DataFrame) -> DataFrame:
+    """Records that cannot be flattened, with the first reason."""
     return records.select("movie_imdb_link", reject_reason().alias("reason")).where(F.col("reason").isNotNull())
 
 

@@ -46,22 +46,27 @@ def load_upcoming_metadata(
 
 
 def director_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film count and mean score per stripped director over distinct metadata rows."""
     return C.director_mean_score(Tables(spark, tables_dir).film_metadata)
 
 
 def metadata_imdb_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title-page id parsed from each training metadata link."""
     return C.metadata_imdb_ids(Tables(spark, tables_dir).film_metadata)
 
 
 def ascii_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film titles with every non-ASCII character removed."""
     return C.ascii_titles(Tables(spark, tables_dir).films)
 
 
 def metadata_blank_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Null, blank and padded values per text column of the training metadata."""
     return C.blank_counts(Tables(spark, tables_dir).film_metadata, TEXT_COLUMNS_TRAINING)
 
 
 def title_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stripped titles shared by several metadata rows, with their distinct-row counts."""
     return C.title_collisions(Tables(spark, tables_dir).film_metadata)
 
 

@@ -16,38 +16,47 @@ def _fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_title_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film title and year text of each stored title page."""
     return _fields(spark, tables_dir).select("page_id", "movie_title", "title_year")
 
 
 def page_genres_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genre and plot-keyword lists of each stored title page."""
     return _fields(spark, tables_dir).select("page_id", "genres", "plot_keywords")
 
 
 def page_country_language_color(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country, language and colour link texts of each stored title page."""
     return _fields(spark, tables_dir).select("page_id", "country", "language", "color")
 
 
 def page_labelled_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Budget, gross, aspect-ratio and content-rating texts of each stored title page."""
     return _fields(spark, tables_dir).select("page_id", "budget", "gross", "aspect_ratio", "content_rating")
 
 
 def page_score_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score texts and vote count of each stored title page."""
     return _fields(spark, tables_dir).select("page_id", "imdb_score", "num_voted_users")
 
 
 def page_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running-time texts of each stored title page."""
     return _fields(spark, tables_dir).select("page_id", "duration")
 
 
 def page_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """User and critic review counts of each stored title page."""
     return _fields(spark, tables_dir).select("page_id", "num_user_for_reviews", "num_critic_for_reviews")
 
 
 def page_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cast members of each stored title page, odd rows first, with absolute links."""
     return P.cast_members(_fields(spark, tables_dir))
 
 
 def page_director(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Director name and absolute link of each stored title page."""
     return _fields(spark, tables_dir).select(
         "page_id",
         F.col("director.director_name").alias("director_name"),
@@ -65,14 +74,17 @@ def scrape_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def widget_like_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like-count text and parsed count of each stored like widget."""
     return P.widget_like_counts(Tables(spark, tables_dir).like_widgets)
 
 
 def entity_like_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest like count per person or film, with its number of fetches."""
     return P.entity_like_counts(P.widget_like_counts(Tables(spark, tables_dir).like_widgets))
 
 
 def cast_with_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page cast member with the latest like count of its person id."""
     t = Tables(spark, tables_dir)
     members = P.cast_members(P.page_fields(P.title_page_matches(t.title_pages)))
     likes = P.entity_like_counts(P.widget_like_counts(t.like_widgets))

@@ -25,6 +25,7 @@ CODE_COLUMNS = [FEATURE_CODE_NAMES[c] for c in CATEGORICAL_FEATURES]
 
 
 def catalog_and_metadata(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The rated catalogue and the cleaned training metadata, as plans."""
     t = Tables(spark, tables_dir)
     return R.build_catalog(t.films, t.film_ratings, t.film_links), clean_training_metadata(t.film_metadata)
 
@@ -36,18 +37,22 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each categorical feature's distinct values and their code positions."""
     return M.vocabulary(training_rows(spark, tables_dir))
 
 
 def feature_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct values of each categorical feature."""
     return M.vocabulary_sizes(training_rows(spark, tables_dir))
 
 
 def approx_vocabulary_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct values of each categorical feature."""
     return M.approx_vocabulary_sizes(training_rows(spark, tables_dir))
 
 
 def validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which training rows fall on the validation side of the split."""
     return training_rows(spark, tables_dir).select("movie_title", "movieid", M.is_validation().alias("is_validation"))
 
 
@@ -92,6 +97,7 @@ class TrainingSet:
 
 
 def encoded_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training rows with each categorical feature replaced by its code."""
     ts = TrainingSet.build(spark, tables_dir)
     return ts.encoded.select("movie_title", "movieid", *CODE_COLUMNS, *CONTINUOUS_FEATURES, "label")
 
@@ -104,6 +110,7 @@ def _naive_bayes(ts: TrainingSet) -> DataFrame:
 
 
 def naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Naive Bayes prediction for every validation row."""
     return _naive_bayes(TrainingSet.build(spark, tables_dir))
 
 
@@ -196,6 +203,7 @@ def predict_from(
     mode: str = "error",
     show: bool = False,
 ) -> DataFrame:
+    """Fit the models, score the films to come with the forest and store the classes."""
     fm = fit_models(ts)
     scored = score_upcoming(fm, upcoming_clean)
     store = KeyedTable(spark, target or run_folder(spark, "predictions"), ["movie_title"], PREDICTIONS)

@@ -40,4 +40,5 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def default_parallelism(spark: SparkSession) -> int:
+    """Number of tasks the cluster runs at once (at least 1)."""
     return max(1, spark.sparkContext.defaultParallelism)

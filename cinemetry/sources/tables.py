@@ -8,6 +8,7 @@ from cinemetry.schemas import TABLE_SCHEMAS
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``base_dir``."""
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 

@@ -24,6 +24,7 @@ from cinemetry.streaming.ratings import _run, parquet_stream
 
 
 def page_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+    """Title pages arriving as Parquet files under ``path``, as a stream."""
     return parquet_stream(spark, path, TITLE_PAGES, files_per_trigger)
 
 
