@@ -59,6 +59,12 @@ def test_monthly_refresh_resumes(spark, scratch_dir):
     # one month per commit from here on
     final = catalog.catalog_incremental_refresh(spark, tables, state_dir=state, months_per_commit=1)
     assert catalog.applied_months(spark, state) == [dt.date(2020, m, 1) for m in (1, 2, 3)]
+    state_feb = catalog.refresh_state_as_of(spark, state, dt.date(2020, 2, 1))
+    # film 1: three rows (one an exact repeat) in January, one in February; film 2: one null rating
+    assert _sorted(state_feb.select("movie_id", "n_rows", "n_ratings", "rating_sum")) == [
+        (1, 4, 4, 13.0),
+        (2, 1, 0, None),
+    ]
     as_of_feb = catalog.catalog_as_of(spark, state, dt.date(2020, 2, 1))
     assert _sorted(as_of_feb) == [(1, "Alpha (2001)", "Drama", "1000001", 3), (2, "Beta", "Comedy", "1000002", None)]
     full = catalog.rated_catalog(spark, tables)
