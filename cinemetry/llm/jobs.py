@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinemetry.llm.decontamination import find_benchmark_passages
 from cinemetry.llm.extraction import extract_main_text
 from cinemetry.llm.licenses import find_licenses
+from cinemetry.llm.near_duplicates import near_duplicate_groups
 from cinemetry.llm.packing import pack_pieces, token_pieces
 from cinemetry.llm.sharding import assign_shards
 from cinemetry.llm.token_counts import count_tokens
@@ -118,3 +119,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _read(spark, tables_dir, "documents").select("doc_id", "text", held_out().alias("held_out"))
     scored = score_toxicity(documents, model, keep=["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of near duplicates."""
+    return near_duplicate_groups(_read(spark, tables_dir, "documents"))
