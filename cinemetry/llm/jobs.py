@@ -16,6 +16,7 @@ from cinemetry.llm.extraction import extract_main_text
 from cinemetry.llm.licenses import find_licenses
 from cinemetry.llm.near_duplicates import near_duplicate_groups
 from cinemetry.llm.packing import pack_pieces, token_pieces
+from cinemetry.llm.repeats import remove_repeats
 from cinemetry.llm.sharding import assign_shards
 from cinemetry.llm.token_counts import count_tokens
 from cinemetry.llm.toxicity import score_toxicity, train_toxicity
@@ -82,9 +83,14 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.withColumn("over_limit", F.col("n_tokens") > LONG_DOCUMENT_TOKENS)
 
 
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """The documents' tokens, cut into pieces and placed in training sequences."""
+    return pack_pieces(token_pieces(documents, _tokenizer("byte_bpe_50k.json")))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens placed in training sequences."""
-    return pack_pieces(token_pieces(_read(spark, tables_dir, "documents"), _tokenizer("byte_bpe_50k.json")))
+    return pack_documents(_read(spark, tables_dir, "documents"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +130,8 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return near_duplicate_groups(_read(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once passages that repeat elsewhere are gone."""
+    return remove_repeats(_read(spark, tables_dir, "documents"), keep=["doc_id"])
