@@ -210,3 +210,16 @@ def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str =
     return grouped.join(smallest, "group", "left").select(
         F.col("id").alias(id), "n_shingles", F.coalesce("smallest", "id").alias("component_id")
     )
+
+
+def drop_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Rows that repeat both id and text are one document. Documents without
+    words, and groups without any id, are kept.
+    """
+    groups = near_duplicate_groups(documents, id, text)
+    staying = groups.where(column(id).eqNullSafe(F.col("component_id"))).select(column(id).alias("__staying")).distinct()
+    kept = documents.join(staying, column(id).eqNullSafe(F.col("__staying")), "left_semi")
+    keyed = kept.withColumns(dict(zip(("__key1", "__key2"), text_key(column(text)))))
+    return keyed.dropDuplicates([id, "__key1", "__key2"]).drop("__key1", "__key2")
