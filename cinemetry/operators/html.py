@@ -55,6 +55,10 @@ _IMPLICIT_CLOSE = {
 }
 
 
+# Tag of comment nodes, which count as children and match no step.
+COMMENT = "#comment"
+
+
 class Text:
     __slots__ = ("text", "parent", "order")
 
@@ -76,7 +80,7 @@ class Element:
 
     def elements(self) -> Iterator[Element]:
         for c in self.children:
-            if isinstance(c, Element):
+            if isinstance(c, Element) and c.tag != COMMENT:
                 yield c
 
     def descendants(self) -> Iterator[Element]:
@@ -146,23 +150,27 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if data:
-            parent = self.stack[-1]
+        parent = self.stack[-1]
+        if parent.children and isinstance(parent.children[-1], Text):
+            # the tokenizer reports a bare '<' apart from the text around it
+            parent.children[-1].text += data
+        elif data:
             parent.children.append(Text(data, parent, self._next()))
 
+    def handle_comment(self, data):
+        parent = self.stack[-1]
+        parent.children.append(Element(COMMENT, {}, parent, self._next()))
+
+    def parse_marked_section(self, i, report=1):
+        # sections such as <![if ...]> are comments in HTML, whatever their name
+        return self.parse_bogus_comment(i, report)
 
-def parse_html(html: str) -> Document:
-    """Parse a page leniently into a tree of elements and text nodes.
 
-    Should the tokenizer give up on some broken markup, the tree built so far
-    is kept, so one bad page never fails a job.
-    """
+def parse_html(html: str) -> Document:
+    """Parse a page leniently into a tree of elements and text nodes."""
     builder = _TreeBuilder()
-    try:
-        builder.feed(html)
-        builder.close()
-    except Exception:
-        pass
+    builder.feed(html)
+    builder.close()
     return builder.doc
 
 

@@ -169,3 +169,10 @@ def test_select_html_with_caller_selectors(spark):
     assert got[1]["links"] == ["/a", "/b"] and got[1]["link_texts"] == ["A", "B & C"]
     assert got[2]["links"] == [] and got[3]["paragraphs"] == []
     assert got[4]["paragraphs"] == ["one", "two"] and got[4]["links"] == ["/c"]
+
+
+def test_unknown_sections_comments_and_bare_less_than():
+    page = "<![foo[x]]><h1>Less < More</h1><p><!-- note -->one</p>"
+    assert _texts(page, anywhere("h1")) == ["Less < More"]
+    assert _texts(page, anywhere("p"), take="string") == []
+    assert _texts(page, anywhere("p"), anywhere()) == []
