@@ -35,7 +35,7 @@ def numeric_id_from_url(url: str | Column) -> Column:
     zeros vanish.
     """
     digits = F.regexp_extract(_col(url), r"^(?:(?!/tt).)*/tt([^/]*)/.", 1)
-    return F.when(digits.rlike(r"^[0-9]+$"), digits.try_cast("long"))
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("long"))
 
 
 def entity_id_from_url(url: str | Column, prefix: str) -> Column:
@@ -66,11 +66,11 @@ def parse_likes(s: str | Column) -> Column:
     Null or '' give 0, as does any other form ('8.5K', '1,234', '2M', 'K').
     """
     c = _col(s)
-    thousands = F.try_multiply(F.regexp_extract(c, r"^([0-9]+)K$", 1).try_cast("int"), F.lit(1000))
-    plain = F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    thousands = F.try_multiply(F.regexp_extract(c, r"^([0-9]+)K\z", 1).try_cast("int"), F.lit(1000))
+    plain = F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
     return (
-        F.when(c.rlike(r"^[0-9]+K$"), F.coalesce(thousands, F.lit(0)))
-        .when(c.rlike(r"^[0-9]+$"), F.coalesce(plain, F.lit(0)))
+        F.when(c.rlike(r"^[0-9]+K\z"), F.coalesce(thousands, F.lit(0)))
+        .when(c.rlike(r"^[0-9]+\z"), F.coalesce(plain, F.lit(0)))
         .otherwise(F.lit(0))
     )
 
@@ -99,7 +99,7 @@ def convert_price(amount: Column, rate: Column) -> Column:
 
 
 def parse_duration(s: str | Column) -> Column:
-    """Minutes from '2h 49min', '169 min', '1,234 min' or '2h'; '' is 0; no unit is null."""
+    """Minutes from '2h 49min', '169 min', '1,234 min' or '2h'; '' is 0; no unit, or more minutes than an int holds, is null."""
     c = _col(s)
     before_h = F.substring_index(c, "h", 1)
     # everything after the first 'h'
@@ -107,14 +107,14 @@ def parse_duration(s: str | Column) -> Column:
     hours = int_or_null(before_h)
     minutes_text = F.substring_index(strip_ws(after_h), "min", 1)
     minutes = F.when(F.instr(after_h, "min") > 0, int_or_null(minutes_text)).otherwise(F.lit(0))
-    with_min = F.when(F.instr(c, "h") > 0, hours * 60 + minutes).otherwise(
+    with_min = F.when(F.instr(c, "h") > 0, F.try_add(F.try_multiply(hours, F.lit(60)), minutes)).otherwise(
         int_or_null(F.substring_index(F.regexp_replace(c, ",", ""), "min", 1))
     )
     return (
         F.when(c.isNull(), F.lit(None).cast("int"))
         .when(c == "", F.lit(0))
         .when(F.instr(c, "min") > 0, with_min)
-        .when(F.instr(c, "h") > 0, int_or_null(before_h) * 60)
+        .when(F.instr(c, "h") > 0, F.try_multiply(int_or_null(before_h), F.lit(60)))
     )
 
 

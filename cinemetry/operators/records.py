@@ -83,9 +83,10 @@ def _likes_sorted_cast(cast: Column) -> Column:
 
 
 def cast_total_likes(cast: str | Column) -> Column:
-    """Sum of parsed likes over the cast; empty cast 0, null cast null."""
+    """Sum of parsed likes over the cast; empty cast 0, null cast null, as is a sum that no int holds."""
     c = F.col(cast) if isinstance(cast, str) else cast
-    return F.aggregate(c, F.lit(0), lambda acc, m: acc + parse_likes(m["actor_facebook_likes"]))
+    total = F.aggregate(c, F.lit(0).cast("long"), lambda acc, m: acc + parse_likes(m["actor_facebook_likes"]))
+    return total.try_cast("int")
 
 
 def top_cast_columns(cast: str | Column, k: int = 3) -> list[Column]:

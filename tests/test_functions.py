@@ -182,3 +182,17 @@ def test_price_amounts(spark, value):
     expected = {"$237,000,000": 237000000, "€5,000": 5000, "$1.5": 15, "": 0, "n/a": None}[value]
     got = _eval(spark, lambda c: price_parts(c)[1], [value], T.StringType())[0]
     assert got == expected
+
+
+def test_line_breaks_and_numbers_beyond_an_int(spark):
+    from pyspark.sql import functions as F
+
+    from cinemetry.functions.parse import parse_duration, parse_likes
+    from cinemetry.operators.records import cast_total_likes
+
+    likes = spark.createDataFrame([("812\n",), ("43K\n",), ("43K",)], "s string").select(parse_likes("s")).collect()
+    assert [r[0] for r in likes] == [0, 0, 43000]
+    times = spark.createDataFrame([("99999999h",), ("99999999h 1min",), ("2h 5min",)], "s string").select(parse_duration("s")).collect()
+    assert [r[0] for r in times] == [None, None, 125]
+    cast = spark.range(1).select(F.expr("array(named_struct('actor_facebook_likes', '2000000K'), named_struct('actor_facebook_likes', '2000000K'))").alias("c"))
+    assert cast.select(cast_total_likes("c")).first()[0] is None
