@@ -23,7 +23,7 @@ from cinemetry.sources.markers import list_markers, read_marker, write_marker
 from cinemetry.streaming.ratings import _run, parquet_stream
 
 
-def page_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def page_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Title pages arriving as Parquet files under ``path``, as a stream."""
     return parquet_stream(spark, path, TITLE_PAGES, files_per_trigger)
 
@@ -33,7 +33,7 @@ def streaming_title_records(
     tables_dir: str,
     state_dir: str | None = None,
     max_batches: int | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Nested film records extracted from a title-page stream, with stored like counts."""
     state_dir = (state_dir or run_folder(spark, "stream_title_records")).rstrip("/")

@@ -29,24 +29,23 @@ COMPACT_EVERY = 20
 FILM_TOTALS = _struct(("movie_id", LONG), ("n_rows", LONG), ("n_ratings", LONG), ("rating_sum", DOUBLE))
 
 
-def parquet_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files arriving under ``path`` as a stream, oldest first.
 
     ``path`` is normally a folder that new files land in; a single file is
-    streamed through its folder, filtered to that file's name.
+    streamed through its folder, filtered to that file's name. A batch takes
+    all files that wait, or ``files_per_trigger`` at most.
     """
     fs, p = _fs(spark, path)
-    reader = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("latestFirst", "false")
-    )
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
     return reader.parquet(path)
 
 
-def rating_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def rating_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
     """Ratings arriving as Parquet files under ``path``, in file order."""
     return parquet_stream(spark, path, FILM_RATINGS, files_per_trigger)
 
@@ -79,7 +78,7 @@ def film_totals_stream(
     spark: SparkSession,
     source_path: str,
     state_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     max_batches: int | None = None,
 ) -> KeyedTable:
     """Run the stream into a keyed table of per-film totals under ``state_dir``."""
@@ -104,7 +103,7 @@ def streaming_film_ratings(
     tables_dir: str,
     state_dir: str | None = None,
     max_batches: int | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per-film counts, mean and star class maintained over a rating stream."""
     state_dir = state_dir or run_folder(spark, "stream_film_ratings")
@@ -127,7 +126,7 @@ def streaming_catalog_upsert(
     tables_dir: str,
     state_dir: str | None = None,
     max_batches: int | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Upsert the rated catalogue from a rating stream; films and links are static.
 
