@@ -15,11 +15,10 @@ Design notes for large inputs:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -251,29 +250,32 @@ def max_bins(sizes: dict[str, int], categorical: set[str]) -> int:
     return max(32, largest)
 
 
-def declared_categorical(sizes: dict[str, int], n_training_rows: int) -> set[str]:
-    """Features declared categorical: all whose arity fits the training row count.
+def enough_rows(train_features: DataFrame, sizes: dict[str, int], n_training_rows: int) -> DataFrame:
+    """Training rows with a ``weight``, repeated until there are as many as the largest arity.
 
-    Spark's trees need each categorical arity to be at most the number of
-    training rows; a feature with more values than rows (only on very small
-    inputs) is then used as an ordered number instead.
+    Spark's trees take no categorical feature with more values than rows. Where
+    there are fewer rows, each comes k times with weight 1/k, which leaves
+    every count, and so every split, as it was.
     """
-    return {c for c in CATEGORICAL_FEATURES if sizes[c] + 1 <= max(n_training_rows, 1)}
+    copies = -(-max_bins(sizes, set(CATEGORICAL_FEATURES)) // n_training_rows)
+    weighted = train_features.withColumn("weight", F.lit(1.0 / copies))
+    if copies == 1:
+        return weighted
+    return weighted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
 
 
 # -- forest vote ------------------------------------------------------------------------
 
 
+def _is_class(k: int):
+    return lambda vote: vote == k
+
+
 def majority_vote(prediction_cols: Sequence[str], n_classes: int = N_CLASSES) -> Column:
     """Class with the most votes; ties go to the lower class."""
-    counts = [sum(F.when(F.col(p) == k, 1).otherwise(0) for p in prediction_cols) for k in range(n_classes)]
-    best = F.lit(0)
-    best_count = counts[0]
-    for k in range(1, n_classes):
-        better = counts[k] > best_count
-        best = F.when(better, F.lit(k)).otherwise(best)
-        best_count = F.when(better, counts[k]).otherwise(best_count)
-    return best.cast("int")
+    votes = F.array(*[F.col(p).cast("int") for p in prediction_cols])
+    tallies = [F.struct(F.size(F.filter(votes, _is_class(k))).alias("n"), F.lit(-k).alias("k")) for k in range(n_classes)]
+    return (-F.greatest(*tallies)["k"]).cast("int")
 
 
 @dataclass
@@ -303,17 +305,22 @@ class TrainedModels:
         return out.withColumn("prediction", majority_vote(names)).drop(*names)
 
 
+def _weighted(train_features: DataFrame) -> DataFrame:
+    return train_features if "weight" in train_features.columns else train_features.withColumn("weight", F.lit(1.0))
+
+
 def train_tree(train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED):
     """One Gini decision tree of depth 8 over the assembled features."""
     return DecisionTreeClassifier(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         impurity="gini",
         maxDepth=TREE_DEPTH,
         maxBins=max_bins(sizes, categorical),
         maxMemoryInMB=TREE_MEMORY_MB,
         seed=seed,
-    ).fit(train_features)
+    ).fit(_weighted(train_features))
 
 
 def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED):
@@ -321,6 +328,7 @@ def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical:
     return RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
+        weightCol="weight",
         impurity="gini",
         maxDepth=TREE_DEPTH,
         maxBins=max_bins(sizes, categorical),
@@ -328,7 +336,7 @@ def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical:
         featureSubsetStrategy="auto",
         maxMemoryInMB=TREE_MEMORY_MB,
         seed=seed,
-    ).fit(train_features)
+    ).fit(_weighted(train_features))
 
 
 def train_trees(
@@ -346,50 +354,17 @@ def train_trees(
 # -- naive bayes --------------------------------------------------------------------------
 
 
-@dataclass
-class NaiveBayesModel:
-    """Multinomial Naive Bayes over the five category codes, smoothing 1.
+def predict_naive_bayes(train: DataFrame, rows: DataFrame, code_cols: Sequence[str], label: str = "label") -> DataFrame:
+    """``rows`` with the ``prediction`` of a multinomial Naive Bayes (smoothing 1) fitted to ``train``.
 
-    score(c) = ln(n_c + 1) - ln(n + |C|) + sum_j x_j (ln(T_cj + 1) - ln(T_c + d)).
-    Fitting is one aggregation per class; scoring is a native expression.
+    Without training rows every prediction is null.
     """
-
-    classes: list[int]
-    prior: dict[int, float]
-    weights: dict[int, list[float]]
-
-    @classmethod
-    def fit(cls, train: DataFrame, code_cols: Sequence[str], label: str = "label") -> NaiveBayesModel:
-        rows = (
-            train.groupBy(label)
-            .agg(F.count(F.lit(1)).alias("_n"), *[F.sum(F.col(c).cast("double")).alias(c) for c in code_cols])
-            .collect()
-        )
-        classes = sorted(int(r[label]) for r in rows)
-        by_class = {int(r[label]): r for r in rows}
-        n = sum(int(r["_n"]) for r in rows)
-        d = len(code_cols)
-        prior, weights = {}, {}
-        for c in classes:
-            r = by_class[c]
-            prior[c] = math.log(r["_n"] + 1) - math.log(n + len(classes))
-            totals = [float(r[j] or 0.0) for j in code_cols]
-            t_c = sum(totals)
-            weights[c] = [math.log(t + 1) - math.log(t_c + d) for t in totals]
-        return cls(classes, prior, weights)
-
-    def predict(self, df: DataFrame, code_cols: Sequence[str]) -> Column:
-        if not self.classes:
-            return F.lit(None).cast("int")
-        scores = []
-        for c in self.classes:
-            s = F.lit(self.prior[c])
-            for j, col in enumerate(code_cols):
-                s = s + F.col(col).cast("double") * F.lit(self.weights[c][j])
-            scores.append((c, s))
-        best_class, best_score = F.lit(scores[0][0]), scores[0][1]
-        for c, s in scores[1:]:
-            better = s > best_score
-            best_class = F.when(better, F.lit(c)).otherwise(best_class)
-            best_score = F.when(better, s).otherwise(best_score)
-        return best_class.cast("int")
+    classes = sorted(r[0] for r in train.select(F.col(label).cast("int")).distinct().collect())
+    if not classes:
+        return rows.withColumn("prediction", F.lit(None).cast("int"))
+    known = F.array(*[F.lit(c) for c in classes])
+    codes = VectorAssembler(inputCols=list(code_cols), outputCol="_codes")
+    numbered = train.withColumn("_class", (F.array_position(known, F.col(label).cast("int")) - 1).cast("double"))
+    learner = NaiveBayes(featuresCol="_codes", labelCol="_class", predictionCol="_place", rawPredictionCol="_raw", probabilityCol="_prob", smoothing=1.0)
+    scored = learner.fit(codes.transform(numbered)).transform(codes.transform(rows))
+    return scored.withColumn("prediction", F.element_at(known, F.col("_place").cast("int") + 1)).drop("_codes", "_place", "_raw", "_prob")

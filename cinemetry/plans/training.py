@@ -103,10 +103,9 @@ def encoded_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _naive_bayes(ts: TrainingSet) -> DataFrame:
-    nb_rows = ts.naive_bayes_rows()
-    model = M.NaiveBayesModel.fit(nb_rows.where(~F.col("is_validation")), CODE_COLUMNS)
-    valid = nb_rows.where(F.col("is_validation"))
-    return valid.select("movie_title", "movieid", "label", model.predict(valid, CODE_COLUMNS).alias("prediction"))
+    rows = ts.naive_bayes_rows()
+    train, valid = rows.where(~F.col("is_validation")), rows.where("is_validation")
+    return M.predict_naive_bayes(train, valid, CODE_COLUMNS).select("movie_title", "movieid", "label", "prediction")
 
 
 def naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,8 +128,8 @@ def fit_models(ts: TrainingSet) -> FittedModels:
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no training rows on the training side of the split")
-    categorical = M.declared_categorical(ts.vocab.sizes, n_train)
-    train_features = M.with_features(train, ts.vocab.sizes, categorical).persist()
+    categorical = set(CATEGORICAL_FEATURES)
+    train_features = M.enough_rows(M.with_features(train, ts.vocab.sizes, categorical), ts.vocab.sizes, n_train).persist()
     try:
         trees = M.train_trees(train_features, ts.vocab.sizes, categorical)
     finally:
