@@ -10,6 +10,7 @@ from cinemetry.operators import records as RC
 from cinemetry.schemas import SCRAPED_FILMS
 from cinemetry.session import run_folder
 from cinemetry.sources import Tables, read_json_lines, write_json_lines
+from cinemetry.sources.files import read_json_array, write_json_arrays
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +95,14 @@ def normalize_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.normalize_rejects(_records(spark, tables_dir))
 
 
+def json_array_scan(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The scraped records saved as the crawler does, in files of one JSON array each, and loaded again."""
+    path = path or run_folder(spark, "scraped_arrays")
+    records = _records(spark, tables_dir)
+    write_json_arrays(records, path)
+    return read_json_array(spark, path, records.schema)
+
+
 def nested_json_round_trip(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Save the scraped records as JSON lines and read them back with the declared nested schema."""
     path = path or run_folder(spark, "scraped_json")

@@ -33,13 +33,23 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
+def write_json_arrays(df: DataFrame, path: str, records_per_file: int = 10_000) -> None:
+    """Write files of one JSON array each, with about ``records_per_file`` records, under the new folder ``path``."""
+    files = -(-df.count() // records_per_file) or 1
+    record = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})
+    dealt = df.select(record.alias("record"), F.pmod(F.monotonically_increasing_id(), F.lit(files)).alias("file"))
+    arrays = dealt.groupBy("file").agg(F.concat(F.lit("["), F.array_join(F.collect_list("record"), ",\n"), F.lit("]")).alias("value"))
+    arrays.write.mode("error").partitionBy("file").text(path)
+
+
 def read_json_array(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a file holding one JSON array of records.
+    """Read files that each hold one JSON array of records; a file that is no valid JSON ends the job.
 
     A single array cannot be split, so the file is parsed by one task and the
     records are spread over the cluster right after.
     """
-    df = spark.read.schema(schema).option("multiLine", "true").json(path)
+    reader = spark.read.schema(schema).option("multiLine", "true").option("mode", "FAILFAST")
+    df = reader.option("recursiveFileLookup", "true").json(path)
     return df.repartition(spark.sparkContext.defaultParallelism)
 
 
