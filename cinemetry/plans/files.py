@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from cinemetry.operators import ratings as R
 from cinemetry.operators import records as RC
+from cinemetry.plans.catalog import new_url_folder
 from cinemetry.plans.metadata import clean_training_metadata, clean_upcoming_metadata
 from cinemetry.schemas import CATALOG, FILM_METADATA, SCRAPED_FILMS, UPCOMING_FILMS
 from cinemetry.session import run_folder
@@ -64,7 +65,7 @@ def build_catalog_from_files(
     target = target or run_folder(spark, "catalog")
     store = KeyedTable(spark, target, ["movieid"], CATALOG)
     stored = store.write(R.build_catalog(movies, ratings, links), mode=mode, unique=True)
-    write_json_lines(R.catalog_urls(stored), url_list_path or f"{target}_urls", single_file=single_url_file)
+    write_json_lines(R.catalog_urls(stored), url_list_path or new_url_folder(target), single_file=single_url_file)
     return stored
 
 

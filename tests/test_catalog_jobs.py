@@ -68,3 +68,10 @@ def test_json_array_files(spark, odd, scratch_dir):
         f.write('[{"movie_title": "a"}, {"movie_ti')
     with pytest.raises(Exception):
         read_json_array(spark, broken, want.schema).collect()
+
+
+def test_catalogue_can_be_built_again_into_one_target(spark, tables):
+    target = f"{tables}/catalogue"
+    first = catalog.build_catalog(spark, tables, target=target).collect()
+    for mode in ("upsert", "overwrite"):
+        assert sorted(catalog.build_catalog(spark, tables, target=target, mode=mode).collect()) == sorted(first)
