@@ -79,28 +79,25 @@ def anchor_runs(text: bytes, repeat: int = REPEAT_BYTES, anchor: int = ANCHOR_BY
 class SuffixArrays:
     """A family of suffix arrays whose sizes grow geometrically.
 
-    Each array has one row per distinct suffix beginning: its hash, and the
-    lowest and highest place (a hash of text and position) where it occurs.
+    Each array has one row per distinct suffix beginning, its hash.
     """
 
     def __init__(self):
         self.levels: list[tuple[int, DataFrame]] = []
         self.repeated: list[DataFrame] = []
 
-    @staticmethod
-    def _sorted(suffixes: DataFrame) -> DataFrame:
-        array = suffixes.groupBy("suffix").agg(F.min("low").alias("low"), F.max(F.coalesce("high", "low")).alias("high"))
-        return stored(array.withColumn("high", F.nullif("high", "low")).sortWithinPartitions("suffix"), "suffix-array")
-
     def add(self, suffixes: DataFrame) -> None:
-        """Index a batch (columns ``suffix`` and ``place``), noting the suffixes that now occur twice."""
+        """Index a batch (columns ``suffix`` and ``place``), noting the suffixes that now occur at two places."""
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, one), (_, other) = self.levels.pop(), self.levels.pop()
-            self.levels.append((size + 1, self._sorted(one.unionByName(other))))
-        array = self._sorted(suffixes.select("suffix", F.col("place").alias("low"), F.lit(None).cast("long").alias("high")))
-        self.repeated.append(array.where("high is not null").select("suffix"))
+            merged = one.unionByName(other).distinct().sortWithinPartitions("suffix")
+            self.levels.append((size + 1, stored(merged, "suffix-array")))
+        array = suffixes.groupBy("suffix").agg((F.min("place") != F.max("place")).alias("twice"))
+        array = stored(array.sortWithinPartitions("suffix"), "suffix-array")
+        self.repeated.append(array.where("twice").select("suffix"))
+        array = array.select("suffix")
         for _, level in self.levels:
-            self.repeated.append(array.select("suffix").join(level.select("suffix"), "suffix"))
+            self.repeated.append(array.join(level, "suffix"))
         self.levels.append((0, array))
 
     def repeated_suffixes(self) -> DataFrame:
