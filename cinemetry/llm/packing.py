@@ -8,6 +8,7 @@ the documents of their unfilled sequences and pack those again.
 
 from __future__ import annotations
 
+import struct
 import zlib
 from collections.abc import Sequence
 
@@ -37,7 +38,7 @@ _PIECE = T.StructType(
 
 
 def ids_as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def cut_lengths(total: int, limit: int) -> list[int]:
@@ -57,8 +58,8 @@ def token_pieces(
     def cut(texts):
         encoder = worker_encoder(tokenizer, split_before_spaces, ids_as_bytes)
         out = []
-        for value in texts:
-            ids = b"".join(encoder.encode(value.decode())) + ids_as_bytes([END_ID])
+        for values in encoder.encode(t.decode() for t in texts):
+            ids = b"".join(values) + ids_as_bytes([END_ID])
             pieces, start = [], 0
             for number, length in enumerate(cut_lengths(len(ids) // 4, limit)):
                 crc = zlib.crc32(ids[4 * start : 4 * (start + length)])

@@ -8,9 +8,10 @@ that is missing once, and appends the new counts to the cache.
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -42,7 +43,7 @@ class PieceEncoder:
 
     ``split`` cuts a text where the tokenizer never joins characters, so the
     pieces' encodings make up that of the text. ``value`` turns a piece's ids
-    into what is kept of them.
+    into what is kept of them; values of two pieces add up to that of both.
     """
 
     def __init__(self, path: str, split: Callable[[str], list[str]], value: Callable[[list[int]], object]):
@@ -53,18 +54,31 @@ class PieceEncoder:
         self.split, self.value = split, value
         self.known: dict[str, object] = {}
 
-    def encode(self, text: str) -> list:
-        """The values of the text's pieces, in order."""
-        known, pieces = self.known, self.split(text)
-        try:
-            return [known[p] for p in pieces]
-        except KeyError:
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-            new = [p for p in set(pieces) if p not in known]
-            for piece, code in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[piece] = self.value(code.ids)
-            return [known[p] for p in pieces]
+    def encode(self, texts: Iterable[str]) -> Iterator[list]:
+        """The values of each text's pieces, in order."""
+        texts = iter(texts)
+        while group := [self.split(text) for text in itertools.islice(texts, 64)]:
+            if len(self.known) > REMEMBERED_PIECES:
+                self.known.clear()
+            self._learn(set().union(*group).difference(self.known))
+            for pieces in group:
+                yield list(map(self.known.__getitem__, pieces))
+
+    def _learn(self, new: set[str]) -> None:
+        """Encode new pieces. Full stops and commas after a letter are tokens of their own, whatever comes before."""
+        known, joined, alone = self.known, [], set()
+        for piece in new:
+            word = piece.rstrip(".,")
+            if word != piece and word[-1:].isalpha():
+                joined.append((piece, word, piece[len(word) :]))
+                alone.update(joined[-1][1:])
+            else:
+                alone.add(piece)
+        alone = list(alone.difference(known))
+        for piece, code in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            known[piece] = self.value(code.ids)
+        for piece, word, end in joined:
+            known[piece] = known[word] + known[end]
 
 
 def worker_encoder(path: str, split: Callable, value: Callable) -> PieceEncoder:
@@ -140,7 +154,7 @@ def count_tokens(
 
     def count(texts):
         encoder = worker_encoder(tokenizer, split, len)
-        return [[sum(encoder.encode(t.decode())) for t in texts]]
+        return [[sum(sizes) for sizes in encoder.encode(t.decode() for t in texts)]]
 
     counted = with_text_columns(misses, "content", [T.StructField("n_tokens", T.LongType())], count, keep=["digest"])
     counted.select(F.lit(version).alias("tokenizer"), "digest", "n_tokens").write.mode("append").parquet(cache)
