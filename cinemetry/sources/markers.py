@@ -8,19 +8,32 @@ never read, so no step is lost or counted twice and nothing needs deleting.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from cinemetry.sources.keyed import _fs
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Create ``path`` holding one line of text; fails if it already exists."""
+    """Create ``path`` holding one line of text; fails if it already holds one.
+
+    The text is written under another name first, so a marker is there whole
+    or not at all. An empty file in its place counts as no marker.
+    """
+    if read_marker(spark, path) is not None:
+        raise FileExistsError(path)
     fs, p = _fs(spark, path)
-    out = fs.create(p, False)
+    found_empty = fs.exists(p)
+    folder, name = path.rsplit("/", 1)
+    _, written = _fs(spark, path if found_empty else f"{folder}/_{name}-{uuid.uuid4().hex[:12]}")
+    out = fs.create(written, found_empty)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not found_empty and not fs.rename(written, p):
+        raise FileExistsError(path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -74,6 +75,57 @@ def test_monthly_refresh_resumes(spark, scratch_dir):
     assert _sorted(catalog.catalog_incremental_refresh(spark, tables, state_dir=state)) == _sorted(full)
 
 
+def test_monthly_refresh_sees_new_data(spark, scratch_dir):
+    first, second, state = f"{scratch_dir}/first", f"{scratch_dir}/second", f"{scratch_dir}/refresh"
+    _small_tables(spark, first)
+    catalog.catalog_incremental_refresh(spark, first, state_dir=state)
+    # made-up later data: a late row in February, a new month, and a link for film 3
+    utc = dt.timezone.utc
+    more = [(20, 2, 1.0, dt.datetime(2020, 2, 9, tzinfo=utc)), (21, 1, 5.0, dt.datetime(2020, 5, 1, tzinfo=utc))]
+    ratings = spark.read.parquet(f"{first}/film_ratings.parquet").unionByName(spark.createDataFrame(more, FILM_RATINGS))
+    ratings.write.parquet(f"{second}/film_ratings.parquet")
+    links = spark.read.parquet(f"{first}/film_links.parquet")
+    links.unionByName(spark.createDataFrame([(3, 1000003, None)], FILM_LINKS)).write.parquet(f"{second}/film_links.parquet")
+    spark.read.parquet(f"{first}/films.parquet").write.parquet(f"{second}/films.parquet")
+    # January is unchanged and stays done; one more month is applied before the stop
+    catalog.catalog_incremental_refresh(spark, second, state_dir=state, stop_after_batches=1)
+    assert catalog.applied_months(spark, state) == [dt.date(2020, 1, 1), dt.date(2020, 2, 1)]
+    final = catalog.catalog_incremental_refresh(spark, second, state_dir=state)
+    assert _sorted(final) == _sorted(catalog.rated_catalog(spark, second))
+    assert final.count() == 3
+    states = catalog.catalog_refresh_state(spark, second, state_dir=state)
+    jan, feb, mar, may = (dt.date(2020, m, 1) for m in (1, 2, 3, 5))
+    assert _sorted(states) == _sorted(
+        spark.createDataFrame(
+            [
+                (jan, 1, 3, 3, 11.0),
+                (feb, 1, 4, 4, 13.0),
+                (feb, 2, 2, 1, 1.0),
+                (mar, 1, 4, 4, 13.0),
+                (mar, 2, 3, 2, 4.5),
+                (mar, 3, 1, 1, 5.0),
+                (may, 1, 5, 5, 18.0),
+                (may, 2, 3, 2, 4.5),
+                (may, 3, 1, 1, 5.0),
+            ],
+            states.schema,
+        )
+    )
+
+
+def test_monthly_refresh_resumes_after_an_empty_marker(spark, scratch_dir):
+    tables, state = f"{scratch_dir}/tables", f"{scratch_dir}/refresh"
+    _small_tables(spark, tables)
+    catalog.catalog_incremental_refresh(spark, tables, state_dir=state)
+    february = next(Path(state, "done").glob("2020-02-01-*"))
+    Path(february.parent, f".{february.name}.crc").unlink(missing_ok=True)
+    february.write_text("")
+    assert catalog.applied_months(spark, state) == [dt.date(2020, 1, 1)]
+    final = catalog.catalog_incremental_refresh(spark, tables, state_dir=state)
+    assert len(catalog.applied_months(spark, state)) == 3
+    assert _sorted(final) == _sorted(catalog.rated_catalog(spark, tables))
+
+
 def test_upsert_merge_equals_full_build(spark, sf001):
     merged = catalog.catalog_upsert_merge(spark, sf001)
     assert _sorted(merged) == _sorted(catalog.rated_catalog(spark, sf001))
