@@ -101,10 +101,11 @@ class SuffixArrays:
         self.levels.append((0, array))
 
     def repeated_suffixes(self) -> DataFrame:
+        """The suffixes noted so far; some come more than once."""
         found = self.repeated[0]
         for more in self.repeated[1:]:
             found = found.unionByName(more)
-        return found.distinct()
+        return found
 
 
 def _repeated_strings(repeat: int):
@@ -175,12 +176,14 @@ def repeated_spans(documents: DataFrame, repeat: int = REPEAT_BYTES, batches: in
 
     run_type = T.StructType([T.StructField(c, T.LongType()) for c in ("suffix", "run", "start", "count")])
     found = with_text_columns(documents, "whole", [T.StructField("runs", T.ArrayType(run_type))], index, keep=["text"], also=["text"])
-    runs = stored(found.select("text", F.inline("runs")), "runs").withColumn("place", F.xxhash64("text", "start"))
+    runs = stored(found.select("text", F.inline("runs")), "runs")
+    place = F.xxhash64("text", "start").alias("place")
 
     arrays = SuffixArrays()
     for batch in range(batches):
-        arrays.add(runs.where(F.pmod("text", F.lit(batches)) == batch))
-    shared = stored(runs.join(arrays.repeated_suffixes(), "suffix"), "shared-runs")
+        arrays.add(runs.where(F.pmod("text", F.lit(batches)) == batch).select("suffix", place))
+    # A semi join needs no distinct suffixes, so a suffix that very many texts share can be split.
+    shared = stored(runs.join(arrays.repeated_suffixes(), "suffix", "left_semi"), "shared-runs").select("*", place)
 
     whole_runs = shared.groupBy("suffix", "run").agg(
         F.min("place").alias("place"), (F.min("place") != F.max("place")).alias("repeats")
