@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 import types
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -146,12 +146,13 @@ def with_text_columns(
     return made.select(*[F.col(f.name).alias(name) for f, name in zip(schema, kept + new)])
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, options: Mapping[str, str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder in the shared checkpoint folder and read it back.
 
     Later steps then start from files that every executor reaches, and a lost
-    executor never makes an earlier step run again.
+    executor never makes an earlier step run again. ``options`` go to the
+    Parquet writer.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -31,6 +31,8 @@ ANCHOR_BYTES = 40
 BATCHES = 3
 #: Different runs around one anchor whose strings are compared in one task.
 COMPARED_RUNS = 10_000
+#: Version 2 of the Parquet writer stores sorted numbers as differences, which take less space.
+SORTED_NUMBERS = {"parquet.writer.version": "v2"}
 
 _LETTERS = mix_bits(np.arange(1, 257, dtype=np.uint64))
 _STEP = 0x9E3779B97F4A7C15
@@ -91,9 +93,9 @@ class SuffixArrays:
         while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
             (size, one), (_, other) = self.levels.pop(), self.levels.pop()
             merged = one.unionByName(other).distinct().sortWithinPartitions("suffix")
-            self.levels.append((size + 1, stored(merged, "suffix-array")))
+            self.levels.append((size + 1, stored(merged, "suffix-array", SORTED_NUMBERS)))
         array = suffixes.groupBy("suffix").agg((F.min("place") != F.max("place")).alias("twice"))
-        array = stored(array.sortWithinPartitions("suffix"), "suffix-array")
+        array = stored(array.sortWithinPartitions("suffix"), "suffix-array", SORTED_NUMBERS)
         self.repeated.append(array.where("twice").select("suffix"))
         array = array.select("suffix")
         for _, level in self.levels:
