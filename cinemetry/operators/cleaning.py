@@ -12,20 +12,18 @@ from cinemetry.functions import numeric_id_from_url, strip_non_ascii, strip_or_b
 from cinemetry.sources.keyed import one_row_per_key
 
 
-def clean_metadata(
+def clean_columns(
     df: DataFrame,
     schema: T.StructType,
     text_columns: Sequence[str],
     fill: Mapping[str, object],
 ) -> DataFrame:
-    """Strip text, fill null numbers and keep one whole row per stripped title.
+    """Strip text and fill null numbers, row by row.
 
     Columns are matched by name and cast to ``schema`` (so a file's column
     order does not matter). Text is stripped of Unicode white space and null
     text becomes ''. Null numbers listed in ``fill`` take their default, cast
-    to the column's type before filling so 2.35 stays 2.35. Rows sharing a
-    title collapse to one whole row through a map-side-combined aggregate,
-    never a window, so a title shared by many rows cannot overload one task.
+    to the column's type before filling so 2.35 stays 2.35.
     """
     types = {f.name: f.dataType for f in schema.fields}
     cols = []
@@ -36,8 +34,22 @@ def clean_metadata(
         elif f.name in fill:
             c = F.coalesce(c, F.lit(fill[f.name]).cast(types[f.name]))
         cols.append(c.alias(f.name))
-    cleaned = df.select(*cols)
-    return one_row_per_key(cleaned, ["movie_title"])
+    return df.select(*cols)
+
+
+def clean_metadata(
+    df: DataFrame,
+    schema: T.StructType,
+    text_columns: Sequence[str],
+    fill: Mapping[str, object],
+) -> DataFrame:
+    """Clean the columns and keep one whole row per stripped title.
+
+    Rows sharing a title collapse to one whole row through a map-side-combined
+    aggregate, never a window, so a title shared by many rows cannot overload
+    one task.
+    """
+    return one_row_per_key(clean_columns(df, schema, text_columns, fill), ["movie_title"])
 
 
 def director_mean_score(metadata: DataFrame) -> DataFrame:

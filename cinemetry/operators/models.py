@@ -18,9 +18,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, NaiveBayes, RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinemetry.functions import numeric_id_from_url
@@ -74,6 +74,30 @@ def training_rows(cleaned_metadata: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def training_coverage(cleaned_rows: DataFrame, catalog: DataFrame) -> DataFrame:
+    """For each catalogue film, how many metadata rows name it and how many of them could train a model.
+
+    ``cleaned_rows`` still holds every metadata row. They are counted per page
+    id before the join, so a film named by very many rows costs no more.
+    """
+    usable = F.lit(True)
+    for c in [*CATEGORICAL_FEATURES, *CONTINUOUS_FEATURES]:
+        usable = usable & F.col(c).isNotNull()
+    counts = (
+        cleaned_rows.groupBy(numeric_id_from_url("movie_imdb_link").alias("_page_id"))
+        .agg(F.count(F.lit(1)).alias("_rows"), F.count_if(usable).alias("_usable"))
+        .where(F.col("_page_id").isNotNull())
+    )
+    films = catalog.select("movieid", F.col("imdbid").try_cast("long").alias("_page_id"), "rating")
+    n_usable = F.when(F.col("rating").isNotNull(), F.coalesce("_usable", F.lit(0))).otherwise(0)
+    status = F.when(F.col("n_metadata") == 0, "no_metadata").when(F.col("n_usable") == 0, "incomplete").otherwise("usable")
+    return (
+        films.join(counts, "_page_id", "left")
+        .select("movieid", F.coalesce("_rows", F.lit(0)).alias("n_metadata"), n_usable.alias("n_usable"))
+        .withColumn("status", status)
+    )
+
+
 # -- vocabularies ---------------------------------------------------------------------
 
 
@@ -152,7 +176,11 @@ class Vocabulary:
         Encoding joins read the stored table instead of re-running the
         ranking, and only the per-column sizes reach the driver.
         """
-        table = vocabulary(rows, columns).checkpoint(eager=True)
+        return cls.of(vocabulary(rows, columns).checkpoint(eager=True), columns)
+
+    @classmethod
+    def of(cls, table: DataFrame, columns: Sequence[str] = CATEGORICAL_FEATURES) -> Vocabulary:
+        """The vocabulary that a finished table holds."""
         counted = {
             r["column_name"]: int(r["n_values"])
             for r in table.groupBy("column_name").agg(F.count(F.lit(1)).alias("n_values")).collect()
@@ -280,6 +308,8 @@ def majority_vote(prediction_cols: Sequence[str], n_classes: int = N_CLASSES) ->
 
 @dataclass
 class TrainedModels:
+    """The fitted models; ``tree`` is None where only the forest was asked for."""
+
     tree: object
     forest: object
     sizes: dict[str, int]
@@ -339,12 +369,29 @@ def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical:
     ).fit(_weighted(train_features))
 
 
+def save_forest(models: TrainedModels, vocab: Vocabulary, folder: str) -> None:
+    """Store the forest with the vocabularies that code its features, in a new folder."""
+    models.forest.write().save(f"{folder}/forest")
+    vocab.table.write.parquet(f"{folder}/vocabulary")
+
+
+def load_forest(spark: SparkSession, folder: str) -> tuple[TrainedModels, Vocabulary]:
+    """The forest and vocabularies that ``save_forest`` stored."""
+    vocab = Vocabulary.of(spark.read.parquet(f"{folder}/vocabulary"))
+    forest = RandomForestClassificationModel.load(f"{folder}/forest")
+    return TrainedModels(None, forest, vocab.sizes, set(CATEGORICAL_FEATURES)), vocab
+
+
 def train_trees(
-    train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED
+    train_features: DataFrame,
+    sizes: dict[str, int],
+    categorical: set[str],
+    seed: int = FOREST_SEED,
+    only_forest: bool = False,
 ) -> TrainedModels:
-    """Fit the decision tree and the random forest on the same features."""
+    """Fit the decision tree (unless ``only_forest``) and the random forest on the same features."""
     return TrainedModels(
-        train_tree(train_features, sizes, categorical, seed),
+        None if only_forest else train_tree(train_features, sizes, categorical, seed),
         train_forest(train_features, sizes, categorical, seed),
         sizes,
         categorical,

@@ -213,7 +213,8 @@ def title_records(fields: DataFrame, entity_likes: DataFrame) -> DataFrame:
     two branches read them). Every like lookup of a page (each cast member
     with its position, the director, the film) becomes one row of a single
     join against the entity table; the rows are regrouped per page, cast in
-    position order, and joined back to the page's fields.
+    position order, and joined back to the page's fields. ``entity_likes`` is
+    read twice, so it should be stored or checkpointed.
     """
     checkpoint_root(fields.sparkSession)
     good = fields.where(F.col("reject_reason").isNull()).checkpoint(eager=True)
@@ -246,8 +247,7 @@ def title_records(fields: DataFrame, entity_likes: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("actor_link"),
     )
     lookups = cast.unionByName(directors).unionByName(films)
-    # one row per entity; read twice by the split join below, so fixed once
-    likes = entity_likes.select("entity_type", "entity_id", "like_text").checkpoint(eager=True)
+    likes = entity_likes.select("entity_type", "entity_id", "like_text")
     # one person can appear in a large share of all casts: split such keys off
     looked_up = lookup_join(lookups, likes, ["entity_type", "entity_id"], "left")
     kind = F.col("kind")

@@ -17,6 +17,11 @@ from cinemetry.session import run_folder
 from cinemetry.sources import KeyedTable, Tables, read_csv, write_csv
 
 
+def clean_training_rows(metadata: DataFrame) -> DataFrame:
+    """Training metadata stripped and filled, every row kept."""
+    return C.clean_columns(metadata, FILM_METADATA, TEXT_COLUMNS_TRAINING, TRAINING_FILL)
+
+
 def clean_training_metadata(metadata: DataFrame) -> DataFrame:
     """Training metadata stripped, filled and one row per title (budget stays null)."""
     return C.clean_metadata(metadata, FILM_METADATA, TEXT_COLUMNS_TRAINING, TRAINING_FILL)

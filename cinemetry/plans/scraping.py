@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinemetry.operators import pages as P
 from cinemetry.operators.html import Selector, anywhere, select_html
 from cinemetry.schemas import SCRAPED_FILMS
+from cinemetry.session import checkpoint_root
 from cinemetry.sources import Tables
 
 
@@ -96,7 +97,8 @@ def cast_with_likes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def title_records_from(pages: DataFrame, widgets: DataFrame) -> DataFrame:
     """Pages and widgets to nested film records (the page key stays as ``page_id``)."""
     fields = P.page_fields(P.title_page_matches(pages))
-    likes = P.entity_like_counts(P.widget_like_counts(widgets))
+    checkpoint_root(pages.sparkSession)
+    likes = P.entity_like_counts(P.widget_like_counts(widgets)).checkpoint(eager=True)
     return P.title_records(fields, likes)
 
 

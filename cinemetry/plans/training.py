@@ -13,11 +13,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetry.functions import numeric_id_from_url
 from cinemetry.operators import models as M
 from cinemetry.operators import ratings as R
-from cinemetry.plans.metadata import clean_training_metadata, clean_upcoming_metadata
+from cinemetry.plans.metadata import clean_training_metadata, clean_training_rows, clean_upcoming_metadata
 from cinemetry.schemas import CATEGORICAL_FEATURES, CONTINUOUS_FEATURES, FEATURE_CODE_NAMES, INT, STRING, _struct
-from cinemetry.session import run_folder
+from cinemetry.session import checkpoint_root, run_folder
 from cinemetry.sources import KeyedTable, Tables
 
 PREDICTIONS = _struct(("movie_title", STRING), ("rating", INT))
@@ -36,6 +37,14 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.training_rows(meta, catalog)
 
 
+def training_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the metadata can make each catalogue film a training example, and what is missing if not."""
+    t = Tables(spark, tables_dir)
+    return M.training_coverage(
+        clean_training_rows(t.film_metadata), R.build_catalog(t.films, t.film_ratings, t.film_links)
+    )
+
+
 def feature_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each categorical feature's distinct values and their code positions."""
     return M.vocabulary(training_rows(spark, tables_dir))
@@ -122,8 +131,8 @@ class FittedModels:
         return M.with_features(df, self.trees.sizes, self.trees.categorical, label=label)
 
 
-def fit_models(ts: TrainingSet) -> FittedModels:
-    """Train the tree and the forest on the training side of the split."""
+def fit_models(ts: TrainingSet, only_forest: bool = False) -> FittedModels:
+    """Train the tree and the forest (or it alone) on the training side of the split."""
     train = ts.encoded.where(~F.col("is_validation"))
     n_train = train.count()
     if n_train == 0:
@@ -131,7 +140,7 @@ def fit_models(ts: TrainingSet) -> FittedModels:
     categorical = set(CATEGORICAL_FEATURES)
     train_features = M.enough_rows(M.with_features(train, ts.vocab.sizes, categorical), ts.vocab.sizes, n_train).persist()
     try:
-        trees = M.train_trees(train_features, ts.vocab.sizes, categorical)
+        trees = M.train_trees(train_features, ts.vocab.sizes, categorical, only_forest=only_forest)
     finally:
         train_features.unpersist()
     return FittedModels(trees, ts)
@@ -167,11 +176,6 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return accuracy_report(_validation_predictions(fm))
 
 
-def _coded_upcoming(fm: FittedModels, upcoming_clean: DataFrame) -> DataFrame:
-    coded = fm.ts.vocab.encode(upcoming_clean)
-    return coded.dropna(subset=CONTINUOUS_FEATURES)
-
-
 def upcoming_feature_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films to score with their features coded by the training vocabularies."""
     t = Tables(spark, tables_dir)
@@ -183,10 +187,11 @@ def upcoming_feature_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def score_upcoming(fm: FittedModels, upcoming_clean: DataFrame) -> DataFrame:
+def score_upcoming(trees: M.TrainedModels, vocab: M.Vocabulary, upcoming_clean: DataFrame) -> DataFrame:
     """Forest predictions for the films to score: (movie_title, rating)."""
-    feats = fm.features(_coded_upcoming(fm, upcoming_clean), label=None)
-    return fm.trees.predict_forest(feats).select("movie_title", F.col("prediction").alias("rating"))
+    coded = vocab.encode(upcoming_clean).dropna(subset=CONTINUOUS_FEATURES)
+    feats = M.with_features(coded, trees.sizes, trees.categorical, label=None)
+    return trees.predict_forest(feats).select("movie_title", F.col("prediction").alias("rating"))
 
 
 def preview(predictions: DataFrame, n: int = 20) -> DataFrame:
@@ -202,9 +207,8 @@ def predict_from(
     mode: str = "error",
     show: bool = False,
 ) -> DataFrame:
-    """Fit the models, score the films to come with the forest and store the classes."""
-    fm = fit_models(ts)
-    scored = score_upcoming(fm, upcoming_clean)
+    """Fit the forest, score the films to come with it and store the classes."""
+    scored = score_upcoming(fit_models(ts, only_forest=True).trees, ts.vocab, upcoming_clean)
     store = KeyedTable(spark, target or run_folder(spark, "predictions"), ["movie_title"], PREDICTIONS)
     stored = store.write(scored, mode=mode, unique=True)
     if show:
@@ -228,3 +232,30 @@ def predict_ratings(
 def prediction_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 stored predictions in title order."""
     return preview(predict_ratings(spark, tables_dir, show=False))
+
+
+def prediction_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The forest's class for each film to come next to the star class users have since given it.
+
+    Only films that the rated catalogue holds by now are listed. The catalogue
+    is built once, for training and for the comparison.
+    """
+    t = Tables(spark, tables_dir)
+    checkpoint_root(spark)
+    catalog = R.build_catalog(t.films, t.film_ratings, t.film_links).checkpoint()
+    upcoming = clean_upcoming_metadata(t.upcoming_films)
+    ts = TrainingSet.from_parts(clean_training_metadata(t.film_metadata), catalog)
+    try:
+        predicted = predict_from(spark, ts, upcoming)
+    finally:
+        ts.release()
+    pages = upcoming.select("movie_title", numeric_id_from_url("movie_imdb_link").alias("page_id"))
+    rated = catalog.where(F.col("rating").isNotNull()).select(
+        "movieid", F.col("imdbid").try_cast("long").alias("page_id"), F.col("rating").alias("actual")
+    )
+    return (
+        predicted.join(pages, "movie_title")
+        .join(rated, "page_id")
+        .select("movie_title", "movieid", F.col("rating").alias("predicted"), "actual")
+        .withColumn("correct", F.col("predicted") == F.col("actual"))
+    )

@@ -81,49 +81,46 @@ class KeyedTable:
         self.schema = schema
 
     # -- versions -----------------------------------------------------------
-    def _committed(self) -> list[tuple[int, str]]:
-        """Committed versions as (number, kind), oldest first; kind is 'v' (full) or 'delta'."""
+    def _written(self) -> list[tuple[int, str]]:
+        """Versions as (number, kind), newest first, finished or not; kind is 'v' (full) or 'delta'."""
         fs, p = _fs(self.spark, self.path)
         if not fs.exists(p):
             return []
-        found = []
-        jvm_path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        for status in fs.listStatus(p):
-            m = _VERSION.match(status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(jvm_path(status.getPath(), "_SUCCESS")):
-                found.append((int(m.group(2)), m.group(1)))
-        return sorted(found)
+        names = [_VERSION.match(status.getPath().getName()) for status in fs.listStatus(p)]
+        return sorted(((int(m.group(2)), m.group(1)) for m in names if m), reverse=True)
+
+    def _folder(self, n: int, kind: str) -> str:
+        return f"{self.path}/{kind}={n:06d}"
+
+    def _is_committed(self, n: int, kind: str) -> bool:
+        fs, p = _fs(self.spark, f"{self._folder(n, kind)}/_SUCCESS")
+        return fs.exists(p)
 
     def versions(self) -> list[int]:
         """Committed version numbers (full and delta), oldest first."""
-        return [n for n, _ in self._committed()]
+        return [n for n, kind in reversed(self._written()) if self._is_committed(n, kind)]
 
     def _live(self, version: int | None = None) -> tuple[str | None, list[tuple[int, str]]]:
-        """The latest full version's folder and the delta folders after it (up to ``version``)."""
-        full, deltas = None, []
-        for n, kind in self._committed():
-            if version is not None and n > version:
-                break
-            folder = f"{self.path}/{kind}={n:06d}"
+        """The latest full version's folder and the delta folders after it (up to ``version``).
+
+        Versions before that full one are not looked at, so a long history costs nothing.
+        """
+        deltas: list[tuple[int, str]] = []
+        for n, kind in self._written():
+            if (version is not None and n > version) or not self._is_committed(n, kind):
+                continue
             if kind == "v":
-                full, deltas = folder, []
-            else:
-                deltas.append((n, folder))
-        return full, deltas
+                return self._folder(n, kind), deltas[::-1]
+            deltas.append((n, self._folder(n, kind)))
+        return None, deltas[::-1]
 
     def current_path(self) -> str | None:
         full, deltas = self._live()
         return deltas[-1][1] if deltas else full
 
     def _next_path(self, kind: str = "v") -> str:
-        fs, p = _fs(self.spark, self.path)
-        highest = 0
-        if fs.exists(p):
-            for status in fs.listStatus(p):
-                m = _VERSION.match(status.getPath().getName())
-                if m:
-                    highest = max(highest, int(m.group(2)))
-        return f"{self.path}/{kind}={highest + 1:06d}"
+        written = self._written()
+        return self._folder(written[0][0] + 1 if written else 1, kind)
 
     # -- reads --------------------------------------------------------------
     def exists(self) -> bool:

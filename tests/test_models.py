@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import math
+import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinemetry.operators import models as M
-from cinemetry.plans import catalog, training
+from cinemetry.plans import catalog, metadata, training
 from cinemetry.schemas import CATEGORICAL_FEATURES
+from cinemetry.streaming import predictions as stream
 
 ROWS = T.StructType(
     [T.StructField("movie_title", T.StringType())]
@@ -181,3 +184,36 @@ def test_few_rows_are_repeated_so_that_every_feature_stays_categorical(spark):
     assert len(attributes["nominal"]) == 5
     tree = M.train_trees(enough, vocab.sizes, set(CATEGORICAL_FEATURES)).predict_tree(feats)
     assert tree.where("prediction <> label").count() == 0
+
+
+def test_backtest_lists_the_predictions_of_films_rated_by_now(spark, sf001):
+    predicted = {r.movie_title: r.rating for r in training.predict_ratings(spark, sf001, show=False).collect()}
+    links = {r.movie_title: r.movie_imdb_link for r in metadata.load_upcoming_metadata(spark, sf001).collect()}
+    want = set()
+    films = [r for r in catalog.build_catalog(spark, sf001).collect() if r.rating is not None]
+    for title, link in links.items():
+        found = re.match(r"(?s).*?/tt([0-9]+)/.", link)
+        want |= {(title, f.movieid, predicted[title], f.rating, predicted[title] == f.rating) for f in films if found and int(f.imdbid) == int(found[1])}
+    got = [tuple(r) for r in training.prediction_backtest(spark, sf001).collect()]
+    assert want and len(got) == len(want) and set(got) == want
+
+
+def test_streamed_films_are_scored_by_the_stored_forest(spark, sf001, scratch_dir, monkeypatch):
+    tables, state = f"{scratch_dir}/tables", f"{scratch_dir}/state"
+    Path(tables).mkdir()
+    for name in ("films", "film_ratings", "film_links", "film_metadata"):
+        Path(f"{tables}/{name}.parquet").symlink_to(f"{sf001}/{name}.parquet")
+    upcoming = spark.read.parquet(f"{sf001}/upcoming_films.parquet").dropDuplicates(["movie_title"])
+    late = F.crc32(F.col("movie_title").cast("binary")) % 2 == 0
+    upcoming.where(~late).write.parquet(f"{tables}/upcoming_films.parquet")
+    first = stream.streaming_predictions(spark, tables, state).count()
+
+    def fit_again(*_, **__):
+        raise AssertionError("trained again")
+
+    upcoming.where(late).write.mode("append").parquet(f"{tables}/upcoming_films.parquet")
+    with monkeypatch.context() as patched:
+        patched.setattr(stream, "fit_models", fit_again)
+        got = {r.movie_title: r.rating for r in stream.streaming_predictions(spark, tables, state).collect()}
+    assert 0 < first < len(got)
+    assert got == {r.movie_title: r.rating for r in training.predict_ratings(spark, tables, show=False).collect()}
