@@ -3,8 +3,10 @@
 Shingles are XOR-hashed into the blocks of a parity sketch, so two sketches
 differ in at most as many places as the shingle sets differ in members.
 Similar documents of one size band differ in few members only: of one block
-more than that, at least one agrees. Documents that share a block are
-candidates. Among those, the number of bits in which their sketches differ
+more than that, at least one agrees. For a lower similarity such blocks would
+hold too few shingles to tell texts apart; shingles are then dealt to larger
+blocks, often enough that similar documents agree in one. Documents that share
+a block are candidates. Among those, the number of bits in which their sketches differ
 rules most pairs out, and the shingle sets of the others are compared.
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +39,16 @@ from cinemetry.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 SIMILARITY = Fraction(9, 10)
-#: Sizes of sets in one band differ by this factor at most; it is over 1 / similarity.
-BAND_GROWTH = 1.2
+#: Sizes of sets in one band differ by at most this factor over 1 / similarity.
+BAND_MARGIN = Fraction(27, 25)
 #: Ways to deal shingles to blocks that are tried while one leaves a block empty.
 DEALS = 6
+#: Shingles that a block holds on average at least, beyond the smallest sets.
+BLOCK_SHINGLES = 5
+#: Shingles without which a block of a planned deal does not count.
+FEWEST_SHINGLES = 3
+#: Chance that the planned deals miss a pair just at the similarity.
+MISSED = 1e-9
 #: 64-bit words of the sketch that candidates are compared by.
 SKETCH_WORDS = 32
 #: Candidates compared with each other in one task.
@@ -74,6 +83,33 @@ def block_count(band: int, similarity: Fraction, growth: float) -> int:
     return math.floor((1 / similarity - 1) * largest) + 1
 
 
+def agreement(size: float, similarity: Fraction, blocks: int) -> float:
+    """Chance that a block holds enough common shingles and no other, for a pair just at the similarity."""
+    s, chances = float(similarity), []
+    # The larger set holds the smaller one, or both are of one size.
+    for common, differing in ((size, (1 / s - 1) * size), (2 * s / (1 + s) * size, 2 * (1 - s) / (1 + s) * size)):
+        common = math.floor(common)
+        few = sum(math.comb(common, k) * (1 / blocks) ** k * (1 - 1 / blocks) ** (common - k) for k in range(min(common + 1, FEWEST_SHINGLES)))
+        chances.append((1 - 1 / blocks) ** differing * (1 - few))
+    return min(chances)
+
+
+@lru_cache(maxsize=None)
+def planned_deals(band: int, similarity: Fraction, growth: float) -> tuple[int, int] | None:
+    """Blocks and deals for pairs whose smaller set is in ``band``; None where one block more than can differ will do."""
+    sure = block_count(band, similarity, growth)
+    if sure <= 6 or (1 / similarity - 1) * BLOCK_SHINGLES <= 1:
+        return None
+    smallest, largest = growth**band, growth ** (band + 1)
+    deals = 1
+    while True:
+        for blocks in range(2, max(2, int(smallest) // BLOCK_SHINGLES) + 1):
+            agreeing = min(agreement(size, similarity, blocks) for size in (smallest, largest))
+            if (1 - agreeing) ** (blocks * deals) <= MISSED:
+                return blocks, deals
+        deals += 1
+
+
 def block_keys(shingles: np.ndarray, similarity: Fraction, growth: float) -> np.ndarray:
     """A 64-bit key for each sketch block, for pairs with larger sets and for pairs with smaller ones.
 
@@ -85,6 +121,17 @@ def block_keys(shingles: np.ndarray, similarity: Fraction, growth: float) -> np.
     band = math.floor(math.log(len(shingles)) / math.log(growth) + 1e-9)
     keys = []
     for low in (band - 1, band):
+        plan = planned_deals(low, similarity, growth)
+        if plan:
+            blocks, deals = plan
+            dealt = mix_bits(shingles + np.arange(1, deals + 1, dtype=np.uint64)[:, None])
+            block = ((dealt >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64) + np.arange(0, blocks * deals, blocks)[:, None]
+            sketch = np.zeros(blocks * deals, np.uint64)
+            np.bitwise_xor.at(sketch, block.ravel(), np.tile(shingles, deals))
+            place = np.arange(blocks * deals, dtype=np.uint64) * np.uint64(1024) + np.uint64(low + 1)
+            counted = np.bincount(block.ravel(), minlength=blocks * deals) >= FEWEST_SHINGLES
+            keys.append(mix_bits(mix_bits(sketch) + place)[counted])
+            continue
         blocks = block_count(low, similarity, growth)
         for deal in range(DEALS):
             dealt = mix_bits(shingles + np.uint64(deal)) if deal else shingles
@@ -148,33 +195,39 @@ def _block_links(sorted_blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1])], names=["a", "b"])
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(table: pa.Table, shingle_words: int, similarity: Fraction) -> pa.Table:
     """Links between the similar texts of one cell."""
     text = table.column("text").to_numpy()
-    sets = shingle_sets(table.column("whole").to_pylist())
-    links = [(text[a], text[b]) for a, b in similar_links(sets)]
+    sets = shingle_sets(table.column("whole").to_pylist(), shingle_words)
+    links = [(text[a], text[b]) for a, b in similar_links(sets, similarity)]
     return pa.table({c: pa.array([x[i] for x in links], pa.int64()) for i, c in enumerate("ab")})
 
 
-def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(
+    documents: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: Fraction = SIMILARITY,
+) -> DataFrame:
     """(id, n_shingles, component_id) for each document.
 
-    Two documents are linked if their sets of distinct 3-word shingles have a
-    Jaccard similarity of 0.9 or more; ``component_id`` is the smallest id that
-    links lead to, its own included. A text of fewer words is one shingle. A
-    missing text, or one without words, has none and is linked with nothing.
+    Two documents are linked if their sets of distinct shingles, of
+    ``shingle_words`` words each, have a Jaccard similarity of ``similarity`` or
+    more; ``component_id`` is the smallest id that links lead to, its own
+    included. A text of fewer words is one shingle. A missing text, or one without words, has none and is linked with nothing.
 
     Equal texts are handled once, under a 64-bit hash. Candidates are gathered
     in cells of a bounded size; a larger group of candidates is cut into parts,
     and each two parts share a cell.
     """
     ship_package()
-    similarity, growth = SIMILARITY, BAND_GROWTH
+    growth = float(BAND_MARGIN / similarity)
     rows = documents.select(column(id).alias("id"), text_key(column(text))[0].alias("text"), utf8(column(text)).alias("whole"))
 
     def sketch(texts, keys):
         seen, counts, blocks = set(), [], []
-        for key, own in zip(keys, shingle_sets(texts)):
+        for key, own in zip(keys, shingle_sets(texts, shingle_words)):
             counts.append(len(own))
             # Copies share their blocks; one of them per batch is enough.
             blocks.append(None if key in seen else block_keys(own, similarity, growth).view(np.int64))
@@ -201,7 +254,7 @@ def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str =
     )
     whole = rows.groupBy("text").agg(F.first("whole").alias("whole"))
     gathered = whole.join(placed.select(F.col("node").alias("text"), cell.alias("cell")), "text")
-    links = gathered.groupBy("cell").applyInArrow(_compare, "a long, b long")
+    links = gathered.groupBy("cell").applyInArrow(lambda cell: _compare(cell, shingle_words, similarity), "a long, b long")
     groups = connected_components(links)
 
     grouped = sketched.select("id", "text", "n_shingles").join(groups, F.col("text") == F.col("node"), "left")
@@ -212,13 +265,19 @@ def near_duplicate_groups(documents: DataFrame, id: str = "doc_id", text: str =
     )
 
 
-def drop_near_duplicates(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    similarity: Fraction = SIMILARITY,
+) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
     Rows that repeat both id and text are one document. Documents without
     words, and groups without any id, are kept.
     """
-    groups = near_duplicate_groups(documents, id, text)
+    groups = near_duplicate_groups(documents, id, text, shingle_words, similarity)
     staying = groups.where(column(id).eqNullSafe(F.col("component_id"))).select(column(id).alias("__staying")).distinct()
     kept = documents.join(staying, column(id).eqNullSafe(F.col("__staying")), "left_semi")
     keyed = kept.withColumns(dict(zip(("__key1", "__key2"), text_key(column(text)))))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import re
+from fractions import Fraction
 
 import pytest
 
@@ -18,16 +19,16 @@ def edited(words: list[str], changes: int, seed: int) -> str:
     return " ".join(words)
 
 
-def expected(texts):
+def expected(texts, size=3, percent=90):
     """All pairs compared."""
     sets = []
     for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[i : i + 3]) for i in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set())
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
     return [(len(s), g) for s, g in zip(sets, group)]
@@ -51,6 +52,22 @@ def test_matches_all_pairs(frame, monkeypatch, compared):
     assert [rows[i] for i in range(len(texts))] == expected(texts)
 
 
+def test_other_shingles_and_similarity(frame):
+    texts = ODD_TEXTS + ["a b c", "A  b c", "a b c d e f g h", "a b c d e f g h i"]
+    for size in (12, 20, 30, 45, 70, 110, 200, 450, 1500):
+        for copy in range(4):
+            base = made_up_words(10 * size + copy, size)
+            # Text appended: just similar enough, and just not.
+            alike = (size - 4) * 5 // 4 + 4
+            more = made_up_words(10 * size + copy + 5, alike + 1 - size)
+            texts += [" ".join(base), " ".join(base + more[: alike - size])] if copy else [" ".join(base), " ".join(base + more)]
+    groups = near_duplicate_groups(frame(texts), shingle_words=5, similarity=Fraction(4, 5))
+    rows = {r.doc_id: (r.n_shingles, r.component_id) for r in groups.collect()}
+    wanted = expected(texts, 5, 80)
+    assert [rows[i] for i in range(len(texts))] == wanted
+    assert sum(group != i for i, (_, group) in enumerate(wanted)) >= 27
+
+
 def test_nothing_to_compare(frame):
     assert near_duplicate_groups(frame(["a"]).where("false")).count() == 0
     assert near_duplicate_groups(frame([None, ""])).select("component_id").distinct().count() == 2
