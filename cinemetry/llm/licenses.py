@@ -4,13 +4,14 @@ Templates are word sets. Words are ordered by how often the whole collection
 has them, rarest first, and a block of text can only hold enough of a template
 if it has one of the template's first words in that order. Those few words
 select the blocks; length and position bounds drop most of the rest, and the
-remaining pairs are counted exactly.
+remaining pairs are counted exactly. Notices of different licenses often differ
+in a word or two, so those words must be there too, close to the others.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,28 +44,63 @@ LICENSE_NOTICES = {
     "licensed under cc by 4 0": "cc-by",
     "licensed under cc by nc 4 0": "cc-by-nc",
     "licensed under cc by sa 4 0": "cc-by-sa",
+    "licensed under cc by nd 4 0": "cc-by-nd",
+    "licensed under cc by nc sa 4 0": "cc-by-nc-sa",
+    "licensed under cc by nc nd 4 0": "cc-by-nc-nd",
     "licensed under a creative commons attribution license": "cc-by",
+    "licensed under a creative commons attribution noncommercial license": "cc-by-nc",
+    "licensed under a creative commons attribution sharealike license": "cc-by-sa",
+    "licensed under a creative commons attribution noderivatives license": "cc-by-nd",
+    "licensed under a creative commons attribution noncommercial sharealike license": "cc-by-nc-sa",
+    "licensed under a creative commons attribution noncommercial noderivatives license": "cc-by-nc-nd",
     "all rights reserved": "all-rights-reserved",
 }
 
+#: Words that tell notices of different licenses apart; a notice that has some is only found with all of them.
+TELLING_WORDS = frozenset(
+    "apache attribution by cc commons gnu mit mozilla nc nd noncommercial noderivatives purpose sa sharealike".split()
+)
+
 
 @dataclass(frozen=True)
 class Template:
-    """A word sequence to find: as a phrase its words must stand together, else ``needed`` of them in one block."""
+    """A word sequence to find: as a phrase its words must stand together, else ``needed`` of them in one block.
+
+    Those in ``telling`` must be among them, with at most one more word between
+    them than in the template, and then all must stand close together.
+    """
 
     words: tuple[bytes, ...]
     label: str
     phrase: bool
     needed: int
-
-
-def make_templates(phrases: Mapping[str, str], notices: Mapping[str, str], containment: float) -> list[Template]:
+    telling: frozenset[bytes] = frozenset()
+
+    def spans(self, words: Sequence[bytes], block: range) -> Iterator[tuple[int, int]]:
+        """First and last word of the places in a block where enough words stand within one and a half times the length."""
+        last: dict[bytes, int] = {}
+        own = [i for i, word in enumerate(self.words) if word in self.telling]
+        for end in block:
+            if words[end] not in self.words:
+                continue
+            last[words[end]] = end
+            if len(last) >= self.needed and self.telling <= last.keys():
+                told = [last[w] for w in self.telling]
+                start = min([sorted(last.values())[-self.needed], *told])
+                if end - start <= len(self.words) * 3 // 2 and max(told) - min(told) <= own[-1] - own[0] + 1:
+                    yield start, end
+
+
+def make_templates(
+    phrases: Mapping[str, str], notices: Mapping[str, str], containment: float, telling: Collection[str] = TELLING_WORDS
+) -> list[Template]:
     out = []
     for texts, phrase in ((phrases, True), (notices, False)):
         for text, label in texts.items():
             words = tuple(split_words(text.encode()))
             size = len(set(words))
-            out.append(Template(words, label, phrase, size if phrase else -int(-containment * size // 1)))
+            own = frozenset() if phrase else frozenset(w.encode() for w in telling).intersection(words)
+            out.append(Template(words, label, phrase, size if phrase else -int(-containment * size // 1), own))
     return out
 
 
@@ -114,6 +150,16 @@ class BlockJoin:
         return found
 
 
+def without_shorter(found: Mapping[Template, set[tuple[int, int]]]) -> list[Template]:
+    """The notices found somewhere outside the places of longer ones that hold all their words."""
+    out = []
+    for notice, spans in found.items():
+        longer = [s for other, theirs in found.items() if set(notice.words) < set(other.words) for s in theirs]
+        if any(not any(start <= first and last <= end for start, end in longer) for first, last in spans):
+            out.append(notice)
+    return out
+
+
 def find_licenses(
     documents: DataFrame,
     text: str = "text",
@@ -121,6 +167,7 @@ def find_licenses(
     notices: Mapping[str, str] = LICENSE_NOTICES,
     containment: float = CONTAINMENT,
     keep: Sequence[str] | None = None,
+    telling: Collection[str] = TELLING_WORDS,
 ) -> DataFrame:
     """Add what each whole text says about its license.
 
@@ -128,10 +175,11 @@ def find_licenses(
     stands); ``phrase_labels`` and ``labels`` (of phrases; of phrases and
     notices; distinct and sorted); ``score`` (largest share of a template that
     one block holds, 0 without a match). They replace columns of the same name.
-    Missing and empty texts have no words and no labels.
+    Missing and empty texts have no words and no labels. A notice needs all its
+    words that are in ``telling``, and gives way to a longer one around it.
     """
     ship_package()
-    templates = make_templates(phrases, notices, containment)
+    templates = make_templates(phrases, notices, containment, telling)
     vocabulary = frozenset(w for t in templates for w in t.words)
 
     def count(batches):
@@ -152,6 +200,7 @@ def find_licenses(
         for value in texts:
             words = split_words(value)
             places, phrase_labels, labels, score = set(), set(), set(), 0.0
+            told, shares = defaultdict(set), defaultdict(float)
             for number, share, block in join.matches(words):
                 template = templates[number]
                 if template.phrase:
@@ -161,8 +210,17 @@ def find_licenses(
                         continue
                     places.update((i, template.label) for i in at)
                     phrase_labels.add(template.label)
+                elif template.telling:
+                    spans = set(template.spans(words, block))
+                    if spans:
+                        told[template] |= spans
+                        shares[template] = max(shares[template], share)
+                    continue
                 labels.add(template.label)
                 score = max(score, share)
+            for template in without_shorter(told):
+                labels.add(template.label)
+                score = max(score, shares[template])
             row = (len(words), sorted(i for i, _ in places), sorted(phrase_labels), sorted(labels), score)
             for values, v in zip(out, row):
                 values.append(v)

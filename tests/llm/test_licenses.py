@@ -45,5 +45,28 @@ def test_matches_comparison_of_all_blocks(frame):
         assert r["extra.column"] == "kept" and 0 <= r.score <= 1 and (r.score > 0) == bool(r.labels)
 
 
+def test_similar_notices_are_told_apart(frame):
+    around = made_up_text(5, 70)
+    wanted = {
+        "Licensed under CC BY 4.0": ["cc-by"],
+        "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        "On the 2 nd day. Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+        "Licensed under CC BY-SA 3.0": ["cc-by-sa"],
+        "Licensed under CC BY-NC-SA 4.0": ["cc-by-nc-sa"],
+        "Licensed under CC BY-ND 4.0": ["cc-by-nd"],
+        "Text licensed under CC BY 4.0, images licensed under CC BY-NC 4.0": ["cc-by", "cc-by-nc"],
+        "Licensed under a Creative Commons Attribution 4.0 International License": ["cc-by"],
+        "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"],
+        "Released under the Apache License": ["apache"],
+        "Released under the terms of the MIT license": ["mit"],
+        "Released under the Zope license": [],
+        "Released under the Zope license. " + made_up_text(6, 12) + " at MIT": [],
+        "Subject to the terms of the Eclipse Public License": [],
+        "Subject to the terms of the Mozilla Public License": ["mpl"],
+    }
+    rows = {r.doc_id: r for r in find_licenses(frame([f"{around} {text}. {around}" for text in wanted])).collect()}
+    assert {text: rows[i].labels for i, text in enumerate(wanted)} == wanted
+
+
 def test_empty_table(frame):
     assert find_licenses(frame(["a"]).where("false")).count() == 0
