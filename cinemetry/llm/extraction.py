@@ -4,7 +4,8 @@ The standard library's parser streams a page's events. They become lines (one
 per block element) with a text-to-tag ratio; the ratios are smoothed with a
 Gaussian window, and runs of lines above a threshold form clusters. The
 smallest page element around most of the clusters' text is the content region,
-whose lines are all kept, short ones too.
+whose lines are all kept, short ones too. Unless that is an article, the blocks
+around the other clusters are kept as well.
 """
 
 from __future__ import annotations
@@ -139,6 +140,22 @@ def text_clusters(lines: Sequence[tuple[str, int, tuple[int, ...]]]) -> list[lis
     return clusters
 
 
+def other_blocks(lines: Sequence[tuple[str, int, tuple[int, ...]]], chosen: Sequence[int], region: int) -> set[int]:
+    """Lines of the smallest blocks beside the region that hold the chosen lines outside it."""
+    above = next(set(around[: around.index(region)]) for _, _, around in lines if region in around)
+    kept: set[int] = set()
+    blocks: dict[int, set[int]] = {}
+    for i in chosen:
+        around = lines[i][2]
+        beside = [e for e in around if e not in above]
+        if not beside:
+            kept.add(i)
+        elif region not in around:
+            blocks.setdefault(beside[0], set(beside)).intersection_update(beside[:-1] or beside)
+    smallest = {max(shared) for shared in blocks.values()}
+    return kept.union(i for i, (_, _, around) in enumerate(lines) if not smallest.isdisjoint(around))
+
+
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, one per line; empty if the page has none."""
     page = PageLines()
@@ -148,13 +165,15 @@ def main_text(html: str) -> str:
     if not page.lines:
         return ""
     held: dict[int, int] = {}
-    for i in (i for cluster in text_clusters(page.lines) for i in cluster):
+    chosen = [i for cluster in text_clusters(page.lines) for i in cluster]
+    for i in chosen:
         text, _, around = page.lines[i]
         for element in around[:-1] if len(around) > 1 and around[-1] not in page.regions else around:
             held[element] = held.get(element, 0) + len(text)
     enough = [e for e, n in held.items() if n >= REGION_SHARE * held[0]]
     region = max([e for e in enough if e in page.regions] or enough)
-    return "\n".join(text for text, _, around in page.lines if region in around)
+    others = set() if region in page.regions else other_blocks(page.lines, chosen, region)
+    return "\n".join(text for i, (text, _, around) in enumerate(page.lines) if region in around or i in others)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | None = None) -> DataFrame:

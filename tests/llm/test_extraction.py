@@ -20,6 +20,17 @@ def test_article_without_its_surroundings():
     assert main_text((PAGE % ("div", "div")).replace("<header><h2>", "<div><h2>").replace("</h2></header>", "</h2></div>")) == WANTED
 
 
+def test_text_in_several_blocks():
+    first, second = "\n".join([LONG] * 9), f"{LONG} Second.\nShort end."
+    paragraphs = "".join(f"<p>{LONG}</p>" for _ in range(9))
+    page = f"<body><div>{paragraphs}</div>%s<div><p>{LONG} Second.</p><p>Short end.</p></div></body>"
+    assert main_text(page % "") == f"{first}\n{second}"
+    links = "".join(f"<div><a href=/{i}>{i}</a></div>" for i in range(9))
+    assert main_text(page % links) == f"{first}\n{second}"
+    assert main_text(f"<body><div>{paragraphs}</div><p>{LONG} Alone.</p></body>") == f"{first}\n{LONG} Alone."
+    assert main_text(f"<body><div>{paragraphs}</div>{LONG} Bare.</body>") == f"{first}\n{LONG} Bare."
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "<html>", "plain text", "<p>only", "<article>cut <b>off", "<", "<a", "&amp", "<p>" * 3000 + "deep"]
     df = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id long, html string, text string")
