@@ -30,13 +30,17 @@ ASIDE_TAGS = frozenset(
     "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
-#: Words in class names, ids and roles of elements that are no part of the main text.
+#: Words in class names, ids and roles of elements that are no part of the main text, unless most text is in them.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disclaimer discussion disqus footer gdpr header masthead menu modal nav navbar "
     "navigation newsletter notice notices popup promo promoted promotion related replies reply respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Of those, the ones that an article's own header can have.
+HEADER_NAMES = frozenset(["header", "masthead"])
+#: Words before such a name that only tell whether a page has that part.
+LAYOUT_WORDS = frozenset("has no with without".split())
 REGION_TAGS = ("article", "main")
 #: Lines on either side that a line's ratio is smoothed with, and their spread.
 SMOOTHING_LINES = 2
@@ -55,6 +59,9 @@ class PageLines(HTMLParser):
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element number, holds no main text
         self.elements = 1
         self.regions: set[int] = set()
+        self.named: set[int] = set()  # elements whose names say that they hold no main text
+        self.around_main: set[int] = set()
+        self.around_article: set[int] = set()
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.text: list[str] = []
         self.tags = 0
@@ -78,19 +85,56 @@ class PageLines(HTMLParser):
         if tag not in INLINE_TAGS:
             self.end_line()
             self.close_lines(tag)
-        aside = self.open[-1][2] or tag in ASIDE_TAGS
+        aside, named = self.open[-1][2] or tag in ASIDE_TAGS, False
         if tag == "header":
             # An article's own header holds its title.
-            aside = aside or not any(number in self.regions for _, number, _ in self.open)
+            aside = aside or not self.in_region()
         elif attrs and not aside and tag not in ("html", "body"):
-            names = " ".join([v for k, v in attrs if v and k in ("class", "id", "role")]).lower().translate(_NAME_BREAKS)
-            aside = not ASIDE_NAMES.isdisjoint(names.split()) or any(k == "hidden" for k, _ in attrs)
+            names = " ".join([v for k, v in attrs if v and k in ("class", "id", "role")]).lower().translate(_NAME_BREAKS).split()
+            found = {name for before, name in zip(["", *names], names) if name in ASIDE_NAMES and before not in LAYOUT_WORDS}
+            named = bool(found) and not (found <= HEADER_NAMES and self.in_region())
+            # Within a line there is no main text to wrap.
+            aside = any(k == "hidden" for k, _ in attrs) or (named and tag in INLINE_TAGS)
+        if named and not aside:
+            self.named.add(self.elements)
         if tag in REGION_TAGS and not aside:
             self.regions.add(self.elements)
+            around = self.around_main if tag == "main" else self.around_article
+            around.update([self.elements, *(number for _, number, _ in self.open)])
         self.open.append((tag, self.elements, aside))
         self.elements += 1
         self.tags += 1
 
+    def in_region(self) -> bool:
+        return any(number in self.regions for _, number, _ in self.open)
+
+    def drop_asides(self) -> None:
+        """Leave out the lines of elements that are asides by their names, but not what wraps the main text."""
+        if not self.named:
+            return
+        held: dict[int, int] = {}
+        above: dict[int, set[int]] = {}
+        for text, _, around in self.lines:
+            for place, element in enumerate(around):
+                held[element] = held.get(element, 0) + len(text)
+                if element in self.named and element not in above:
+                    above[element] = set(around[:place])
+        doubtful, dropped, outside, regions = set(self.named), set(), None, set()
+        for element in sorted(above):  # what is around an element comes before it
+            if outside is None:
+                clear = [line for line in self.lines if doubtful.isdisjoint(line[2])]
+                outside = sum(len(text) for text, _, _ in clear)
+                regions = self.regions.intersection(e for _, _, around in clear for e in around)
+            wraps = element in self.around_article
+            most = 2 * held[element] >= held[0] and held[element] >= (0.5 if wraps else REGION_SHARE) * (held[element] + outside)
+            # An article elsewhere is the main text; one around the element is not elsewhere.
+            if element in self.around_main or (most and (element in self.regions or not regions - above[element])):
+                doubtful.remove(element)
+                outside = None
+            else:
+                dropped.add(element)
+        self.lines = [line for line in self.lines if dropped.isdisjoint(line[2])]
+
     def close_lines(self, tag: str) -> None:
         """A new block ends an open paragraph, and what was left open inside it."""
         for i in range(len(self.open) - 1, 0, -1):
@@ -162,6 +206,7 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_line()
+    page.drop_asides()
     if not page.lines:
         return ""
     held: dict[int, int] = {}

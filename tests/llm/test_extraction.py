@@ -31,6 +31,26 @@ def test_text_in_several_blocks():
     assert main_text(f"<body><div>{paragraphs}</div>{LONG} Bare.</body>") == f"{first}\n{LONG} Bare."
 
 
+def test_wrappers_named_like_asides():
+    text, nav = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>", "<div><a href=/>Home</a></div>"
+    wanted = f"Title\n{LONG}\n{LONG}"
+    for page in (
+        f"<div class='content has-sidebar'>{text}</div>",
+        f"<div class='sidebar-layout'>{text}</div>",
+        f"<div class='sidebar-layout'>{nav}<article>{text}</article></div>",
+        f"<div class='widget'><main>{text}</main></div>",
+        f"<article class='post no-comments'>{text}</article>",
+        f"<article class='post comments-open'>{text}</article>",
+        f"<main><div class='widget-content'>{text}</div></main>",
+        f"<article><div class='post-header'><h1>Title</h1></div><p>{LONG}</p><p>{LONG}</p></article>",
+        f"<article>{text}</article><div id='comments'>{f'<p>{LONG}</p>' * 30}</div>",
+        f"<div class='widget'>{text}<div id='comments'><p>{LONG} First!</p></div></div><div class='ad'>Buy!</div>",
+        f"<div class='ad'>Buy!</div><div class='sidebar-layout'>{text}</div>",
+        f"<article>{text}</article><article class='related'><p>{LONG}</p></article>",
+    ):
+        assert main_text(f"<body>{page}</body>") == wanted, page
+
+
 def test_odd_pages(spark):
     pages = [None, "", "   ", "<html>", "plain text", "<p>only", "<article>cut <b>off", "<", "<a", "&amp", "<p>" * 3000 + "deep"]
     df = spark.createDataFrame([(i, p, "old") for i, p in enumerate(pages)], "page_id long, html string, text string")
