@@ -107,6 +107,12 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def columns_besides(df: DataFrame, new: Sequence[str], keep: Sequence[str] | None = None) -> list[str]:
+    """The columns in ``keep`` (default: all) that no ``new`` one replaces; letter case does not tell names apart."""
+    replaced = {name.lower() for name in new}
+    return [c for c in (df.columns if keep is None else keep) if c.lower() not in replaced]
+
+
 def with_text_columns(
     df: DataFrame,
     text: str,
@@ -120,11 +126,11 @@ def with_text_columns(
     ``compute`` gets the UTF-8 texts of an Arrow batch (and, after them, the
     values of each column in ``also``) and returns one list per field. The
     result has the columns in ``keep`` (default: all) and then the new ones,
-    which replace columns of the same name.
+    which replace columns of the same name in any letter case.
     """
     ship_package()
     new = [f.name for f in fields]
-    kept = [c for c in (df.columns if keep is None else keep) if c not in new]
+    kept = columns_besides(df, new, keep)
     # Python stages take plain names only, so columns are numbered on the way.
     before = [T.StructField(f"kept_{i}", df.schema[c].dataType) for i, c in enumerate(kept)]
     schema = T.StructType(before + [T.StructField(f"new_{i}", f.dataType) for i, f in enumerate(fields)])

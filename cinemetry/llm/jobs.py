@@ -20,6 +20,7 @@ from cinemetry.llm.repeats import remove_repeats
 from cinemetry.llm.sharding import assign_shards
 from cinemetry.llm.token_counts import count_tokens
 from cinemetry.llm.toxicity import score_toxicity, train_toxicity
+from cinemetry.llm.whitening import whiten
 from cinemetry.sources.tables import table_path
 
 SHARDS = 16
@@ -135,3 +136,8 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document once passages that repeat elsewhere are gone."""
     return remove_repeats(_read(spark, tables_dir, "documents"), keep=["doc_id"])
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding."""
+    return whiten(_read(spark, tables_dir, "embeddings"), keep=["vec_id"])
