@@ -107,10 +107,14 @@ class Whitening:
             return np.where(self.variances > 0, (rows - mean) @ self.axes / np.sqrt(self.variances), np.nan)
 
 
-def whole_entries(vector: Column, steps: int = STEPS) -> Column:
-    """Entries as whole numbers of 1/steps, rounded down; null where an entry is missing or not finite."""
-    finite = F.forall(vector, lambda c: F.coalesce(F.abs(c.cast("double")) < float("inf"), F.lit(False)))
-    return F.when(finite, F.transform(vector, lambda c: F.floor(c.cast("double") * steps)))
+def is_whole(vector: Column) -> Column:
+    """True for vectors whose entries are all there and finite."""
+    return F.forall(vector, lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+
+
+def in_steps(vector: Column, steps: int = STEPS) -> Column:
+    """Entries as whole numbers of 1/steps, rounded down."""
+    return F.transform(vector, lambda c: F.floor(c.cast("double") * steps))
 
 
 def _matrix(batch: pa.RecordBatch, dimensions: int) -> np.ndarray:
@@ -160,10 +164,10 @@ def whiten(vectors: DataFrame, vector: str = "embedding", keep: Sequence[str] |
     Without vectors, or with empty ones only, the result is empty.
     """
     kept = F.struct(F.lit(0).alias("row"), *[column(c) for c in columns_besides(vectors, _WHITENED.names, keep)]).alias("kept")
-    rows = vectors.select(kept, whole_entries(column(vector)).alias("entries")).where("entries is not null")
-    dimensions = rows.agg(F.max(F.size("entries"))).first()[0] or 0
-    full = F.transform(F.sequence(F.lit(0), F.lit(max(dimensions, 1) - 1)), lambda i: F.coalesce(F.get("entries", i), F.lit(0).cast("long")))
-    rows = rows.select("kept", full.alias("entries"))
+    whole = vectors.where(is_whole(column(vector)))
+    dimensions = whole.agg(F.max(F.size(column(vector)))).first()[0] or 0
+    zeros = F.array_repeat(F.lit(0).cast("long"), dimensions)
+    rows = whole.select(kept, F.slice(F.concat(in_steps(column(vector)), zeros), 1, dimensions).alias("entries"))
     fitted = fit_whitening(rows.select("entries"), dimensions, components) if dimensions else None
     schema = T.StructType([rows.schema["kept"], T.StructField("made", T.ArrayType(_WHITENED))])
     made_type = to_arrow_schema(schema).field("made").type
