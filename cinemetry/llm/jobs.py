@@ -16,6 +16,7 @@ from cinemetry.llm.extraction import extract_main_text
 from cinemetry.llm.licenses import find_licenses
 from cinemetry.llm.near_duplicates import near_duplicate_groups
 from cinemetry.llm.packing import pack_pieces, token_pieces
+from cinemetry.llm.recompression import drop_earlier_passages
 from cinemetry.llm.repeats import remove_repeats
 from cinemetry.llm.sharding import assign_shards
 from cinemetry.llm.token_counts import count_tokens
@@ -141,3 +142,9 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The leading whitened components of every embedding."""
     return whiten(_read(spark, tables_dir, "embeddings"), keep=["vec_id"])
+
+
+def documents_without_earlier_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document once word passages that came earlier are gone."""
+    cut = drop_earlier_passages(_read(spark, tables_dir, "documents"), keep=["doc_id"])
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
