@@ -209,20 +209,21 @@ def earlier_spans(rows: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     found = _from_texts(rows, index, "name long, stretch long, start int, count int, known boolean, lead boolean")
     # A name that texts of one batch share is known to be shared: one of its places stands for
     # them where names meet, and the others are spread out, so very common names crowd no task.
-    meeting = F.when(F.col("lead") | ~F.col("known"), F.col("name")).otherwise(F.xxhash64("id", "start")).alias("meeting")
-    found = found.select(*_ROW, "name", "stretch", "start", "count", "known", meeting)
-    met = found.withColumn("known", F.col("known") | (F.count("*").over(Window.partitionBy("meeting")) > 1))
-    shared = stored(met.where("known").drop("known", "meeting"), "shared-stretches")
+    apart = F.when(F.col("known") & ~F.col("lead"), F.xxhash64("id", "start")).alias("apart")
+    found = found.select(*_ROW, "name", "stretch", "start", "count", "known", apart)
+    met = found.withColumn("known", F.col("known") | (F.count("*").over(Window.partitionBy("name", "apart")) > 1))
+    shared = stored(met.where("known").drop("known", "apart"), "shared-stretches")
 
     # Of equal stretches all but the first repeat as a whole.
     whole = shared.groupBy("name", "stretch").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     differing = whole.groupBy("name").agg((F.count("*") > 1).alias("differs"))
     whole = stored(whole.join(differing, "name").where("copies > 1 or differs"), "whole-stretches")
-    placed = shared.join(whole, ["name", "stretch"])
-    equal = placed.where(_is_later()).select(*_ROW, "start", (F.col("start") + F.col("count") + (window - 1)).alias("end"))
+    placed = shared.join(whole, ["name", "stretch"]).select(*_ROW, "name", "start", "count", "differs", _is_later().alias("later"))
+    placed = stored(placed, "placed-stretches")
+    equal = placed.where("later").select(*_ROW, "start", (F.col("start") + F.col("count") + (window - 1)).alias("end"))
 
     # The windows of first ones are compared with those of other stretches around the same symbol.
-    asked = placed.where(F.col("differs") & ~_is_later()).groupBy(*_ROW).agg(F.collect_list(F.struct("name", "start", "count")).alias("asked"))
+    asked = placed.where("differs and not later").groupBy(*_ROW).agg(F.collect_list(F.struct("name", "start", "count")).alias("asked"))
     texts = rows.join(asked, _same_row(rows, asked)).select(rows["id"], rows["version"], "whole", "asked")
 
     def compare(batch):
