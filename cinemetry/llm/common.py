@@ -162,3 +162,16 @@ def stored(df: DataFrame, name: str, options: Mapping[str, str] | None = None) -
     path = run_folder(df.sparkSession, name)
     df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def join_measures(rows: DataFrame, measures: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """Give every row the measures of its text, where very many rows may share one.
+
+    ``measures`` has one row per distinct ``keys`` and counts its rows in
+    ``copies``, which add up to ``total``. So at most 1,000 texts have more than a
+    thousandth of the rows each; those are broadcast, and only rows of other texts are shuffled.
+    """
+    common = F.col("copies") * 1000 > total
+    few, others = F.broadcast(measures.where(common).drop("copies")), measures.where(~common).drop("copies")
+    on = list(keys)
+    return rows.join(few, on).unionByName(rows.join(few.select(*on), on, "left_anti").join(others, on))

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinemetry.llm.alignment import align_tokenizers
 from cinemetry.llm.decontamination import find_benchmark_passages
 from cinemetry.llm.extraction import extract_main_text
 from cinemetry.llm.licenses import find_licenses
@@ -148,3 +149,9 @@ def documents_without_earlier_passages(spark: SparkSession, tables_dir: str) ->
     """What is left of every document once word passages that came earlier are gone."""
     cut = drop_earlier_passages(_read(spark, tables_dir, "documents"), keep=["doc_id"])
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece tokenizer line up in every document."""
+    documents = _read(spark, tables_dir, "documents")
+    return align_tokenizers(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"), keep=["doc_id"])
