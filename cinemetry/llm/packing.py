@@ -8,7 +8,6 @@ the documents of their unfilled sequences and pack those again.
 
 from __future__ import annotations
 
-import struct
 import zlib
 from collections.abc import Sequence
 
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cinemetry.llm.common import column, ship_package, stored, with_text_columns
-from cinemetry.llm.token_counts import split_before_spaces, worker_encoder
+from cinemetry.llm.vocabularies import ByteLevelVocabulary, worker_vocabulary
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
@@ -37,10 +36,6 @@ _PIECE = T.StructType(
 )
 
 
-def ids_as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 def cut_lengths(total: int, limit: int) -> list[int]:
     """Lengths of a document's pieces: all full but the first."""
     full = (total - 1) // limit
@@ -56,13 +51,13 @@ def token_pieces(
     """
 
     def cut(texts):
-        encoder = worker_encoder(tokenizer, split_before_spaces, ids_as_bytes)
+        vocabulary = worker_vocabulary(ByteLevelVocabulary, tokenizer, special=True)
         out = []
-        for values in encoder.encode(t.decode() for t in texts):
-            ids = b"".join(values) + ids_as_bytes([END_ID])
+        for text in texts:
+            ids = np.append(vocabulary.encode(text.decode()), END_ID).astype("<u4")
             pieces, start = [], 0
-            for number, length in enumerate(cut_lengths(len(ids) // 4, limit)):
-                crc = zlib.crc32(ids[4 * start : 4 * (start + length)])
+            for number, length in enumerate(cut_lengths(len(ids), limit)):
+                crc = zlib.crc32(ids[start : start + length].tobytes())
                 pieces.append({"piece": number, "start": start, "length": length, "ids_crc32": crc})
                 start += length
             out.append(pieces)

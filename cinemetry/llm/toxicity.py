@@ -82,6 +82,17 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(sums, -30, 30)))
 
 
+def _lowest_rows(rows: DataFrame, wanted: int) -> DataFrame:
+    """Rows up to a ``place`` that leaves at least ``wanted`` of them, and few more where places are spread evenly."""
+    share = 1.25 * wanted / max(1, rows.count())
+    while share < 1:
+        below = rows.where(F.col("place") < int(share * 2**64) - 2**63)
+        if below.count() >= wanted:
+            return below
+        share *= 2
+    return rows
+
+
 def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = TRAINING_ROWS, epochs: int = EPOCHS) -> ToxicityModel:
     """Fit a model on labelled texts (1: toxic, 0: not; rows without a label are left out).
 
@@ -90,22 +101,22 @@ def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     """
     ship_package()
     whole = utf8(column(text))
-    sample = (
-        labelled.where(column(label).isin(0, 1))
-        .select(whole.alias("text"), column(label).cast("int").alias("label"), F.xxhash64(whole).alias("place"))
-        .orderBy("place")
-        .limit(max_rows)
-    )
+    rows = labelled.where(column(label).isin(0, 1))
+    rows = rows.select(whole.alias("text"), column(label).cast("int").alias("label"), F.xxhash64(whole).alias("place"))
 
     def learn(batches):
         model, rows = FollowTheLeader(), []
         for batch in batches:
-            texts, labels = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            texts, labels, copies = (batch.column(c).to_pylist() for c in ("text", "label", "copies"))
             for first, last in chunks_of(texts):
+                if len(rows) >= max_rows:
+                    break
                 owner, feature = text_features(texts[first:last])
                 pairs = np.unique(owner << HASH_BITS | feature)
                 split = np.searchsorted(pairs >> HASH_BITS, np.arange(1, last - first))
-                rows += zip(np.split((pairs & ((1 << HASH_BITS) - 1)).astype(np.int32), split), labels[first:last])
+                own = np.split((pairs & ((1 << HASH_BITS) - 1)).astype(np.int32), split)
+                for features, value, times in zip(own, labels[first:last], copies[first:last]):
+                    rows += [(features, value)] * min(times, max_rows - len(rows))
         for _ in range(epochs if rows else 0):
             for features, value in rows:
                 model.learn(features, value)
@@ -115,10 +126,12 @@ def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
 
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(weights[used])], names=["feature", "weight"])
 
-    rows = sample.coalesce(1).mapInArrow(learn, "feature long, weight double").collect()
-    bias = sum(r.weight for r in rows if r.feature == 1 << HASH_BITS)
-    rows = [r for r in rows if r.feature < 1 << HASH_BITS]
-    return ToxicityModel(np.array([r.feature for r in rows], np.int64), np.array([r.weight for r in rows], np.float32), bias)
+    # Copies travel as one row, so that a very common text cannot crowd the task.
+    lowest = _lowest_rows(rows, max_rows).groupBy("place", "label").agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+    made = lowest.coalesce(1).sortWithinPartitions("place", "label").mapInArrow(learn, "feature long, weight double").collect()
+    bias = sum(r.weight for r in made if r.feature == 1 << HASH_BITS)
+    made = [r for r in made if r.feature < 1 << HASH_BITS]
+    return ToxicityModel(np.array([r.feature for r in made], np.int64), np.array([r.weight for r in made], np.float32), bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
