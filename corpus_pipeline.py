@@ -20,11 +20,19 @@ from cinemetry.llm.toxicity import score_toxicity
 from cinemetry.sources.tables import table_path
 
 
+#: Shorter benchmark items are everyday phrases; finding one does not tell a leak.
+LEAK_WORDS = 5
+
+
+def _whole_rows(docs: DataFrame) -> DataFrame:
+    """``text`` beside the whole row, whose columns no stage's own can then replace."""
+    return docs.select(F.struct("*").alias("row"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the toxicity model, trained on the labelled ones, does not call toxic."""
     model = jobs.toxicity_model(spark, tables_dir, docs)
-    columns = docs.columns
-    return score_toxicity(docs, model).where("score < 0.5").select(*columns)
+    return score_toxicity(_whole_rows(docs), model, keep=["row"]).where("score < 0.5").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,13 +42,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too; their length follows."""
-    return remove_repeats(docs, replace=True).withColumn("n_chars", F.char_length("text").cast("long"))
+    cut = remove_repeats(docs, replace=True)
+    return cut.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in cut.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
+    """Documents that hold no passage of the benchmark; items of under LEAK_WORDS words don't count."""
     benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
-    return find_benchmark_passages(docs, benchmark).where(F.size("hit_spans") == 0).select(*docs.columns)
+    benchmark = benchmark.where(F.size(F.regexp_extract_all("text", F.lit(r"\S+"), F.lit(0))) >= LEAK_WORDS)
+    found = find_benchmark_passages(_whole_rows(docs), benchmark, keep=["row"])
+    return found.where(F.size("hit_spans") == 0).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
