@@ -20,7 +20,7 @@ from cinemetry.llm.common import column, split_words, stored, with_text_columns
 WINDOW_WORDS = 10
 BLOCK_WORDS = 2
 #: UTF-8 bytes of benchmark text searched for in one pass over the documents.
-PASS_BYTES = 32_000_000
+PASS_BYTES = 2_000_000
 
 _SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
 

@@ -4,7 +4,7 @@ The standard library's parser streams a page's events. They become lines (one
 per block element) with a text-to-tag ratio; the ratios are smoothed with a
 Gaussian window, and runs of lines above a threshold form clusters. The
 smallest page element around most of the clusters' text is the content region,
-whose lines are all kept, short ones too. Unless that is an article, the blocks
+whose lines are all kept, short ones too, after the page's title. Unless that is an article, the blocks
 around the other clusters are kept as well.
 """
 
@@ -27,7 +27,7 @@ INLINE_TAGS = frozenset(
 )
 #: Elements that never hold the main text.
 ASIDE_TAGS = frozenset(
-    "aside audio button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg "
+    "aside audio button canvas datalist dialog footer head iframe menu nav noscript object script select style svg "
     "template textarea title video".split()
 )
 #: Words in class names, ids and roles of elements that are no part of the main text, unless most text is in them.
@@ -60,6 +60,7 @@ class PageLines(HTMLParser):
         self.elements = 1
         self.regions: set[int] = set()
         self.named: set[int] = set()  # elements whose names say that they hold no main text
+        self.titles: set[int] = set()  # headings of the first level inside a main element
         self.around_main: set[int] = set()
         self.around_article: set[int] = set()
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
@@ -95,12 +96,15 @@ class PageLines(HTMLParser):
             named = bool(found) and not (found <= HEADER_NAMES and self.in_region())
             # Within a line there is no main text to wrap.
             aside = any(k == "hidden" for k, _ in attrs) or (named and tag in INLINE_TAGS)
-        if named and not aside:
+        # Some sites put a form around the whole page.
+        if (named or tag == "form") and not aside:
             self.named.add(self.elements)
         if tag in REGION_TAGS and not aside:
             self.regions.add(self.elements)
             around = self.around_main if tag == "main" else self.around_article
             around.update([self.elements, *(number for _, number, _ in self.open)])
+        if tag == "h1" and any(t == "main" for t, _, _ in self.open):
+            self.titles.add(self.elements)
         self.open.append((tag, self.elements, aside))
         self.elements += 1
         self.tags += 1
@@ -218,6 +222,9 @@ def main_text(html: str) -> str:
     enough = [e for e, n in held.items() if n >= REGION_SHARE * held[0]]
     region = max([e for e in enough if e in page.regions] or enough)
     others = set() if region in page.regions else other_blocks(page.lines, chosen, region)
+    # The title may stand before the article that it belongs to.
+    begin = next(i for i, line in enumerate(page.lines) if region in line[2])
+    others.update(i for i, line in enumerate(page.lines[:begin]) if not page.titles.isdisjoint(line[2]))
     return "\n".join(text for i, (text, _, around) in enumerate(page.lines) if region in around or i in others)
 
 

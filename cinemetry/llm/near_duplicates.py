@@ -43,6 +43,8 @@ SIMILARITY = Fraction(9, 10)
 BAND_MARGIN = Fraction(27, 25)
 #: Ways to deal shingles to blocks that are tried while one leaves a block empty.
 DEALS = 6
+#: Of so many blocks one more is used, which may stay empty.
+BLOCKS_PER_SPARE = 500
 #: Shingles that a block holds on average at least, beyond the smallest sets.
 BLOCK_SHINGLES = 5
 #: Shingles without which a block of a planned deal does not count.
@@ -113,8 +115,8 @@ def planned_deals(band: int, similarity: Fraction, growth: float) -> tuple[int,
 def block_keys(shingles: np.ndarray, similarity: Fraction, growth: float) -> np.ndarray:
     """A 64-bit key for each sketch block, for pairs with larger sets and for pairs with smaller ones.
 
-    Two empty blocks agree without meaning anything. When a deal leaves one, a
-    further deal is added: a pair that agrees only there gets that one as well.
+    Two empty blocks agree without meaning anything. When a deal leaves more of them than
+    are spare, a further deal is added: a pair that agrees only there gets that one as well.
     """
     if not len(shingles):
         return shingles
@@ -133,6 +135,8 @@ def block_keys(shingles: np.ndarray, similarity: Fraction, growth: float) -> np.
             keys.append(mix_bits(mix_bits(sketch) + place)[counted])
             continue
         blocks = block_count(low, similarity, growth)
+        spare = blocks // BLOCKS_PER_SPARE
+        blocks += spare
         for deal in range(DEALS):
             dealt = mix_bits(shingles + np.uint64(deal)) if deal else shingles
             block = ((dealt >> np.uint64(20)) % np.uint64(blocks)).astype(np.int64)
@@ -141,10 +145,12 @@ def block_keys(shingles: np.ndarray, similarity: Fraction, growth: float) -> np.
             filled = np.bincount(block, minlength=blocks) > 0
             place = (np.arange(blocks, dtype=np.uint64) * np.uint64(DEALS) + np.uint64(deal)) * np.uint64(1024) + np.uint64(low + 1)
             key = mix_bits(mix_bits(sketch) + place)
-            if filled.all() or deal == DEALS - 1:
-                keys.append(key)
-                break
             keys.append(key[filled])
+            # Similar sets agree in more blocks than are spare, so in a filled one if no more are empty.
+            if (~filled).sum() <= spare:
+                break
+        else:
+            keys.append(key[~filled])
     return np.concatenate(keys)
 
 

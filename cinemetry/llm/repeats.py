@@ -203,12 +203,14 @@ def repeated_spans(documents: DataFrame, repeat: int = REPEAT_BYTES, batches: in
             F.struct(F.col("suffix").alias("group"), "start", "count", (~F.col("repeats")).alias("wanted"), F.ceil(F.col("different") / COMPARED_RUNS).alias("parts"))
         ).alias("asked")
     )
-    wanted = documents.join(asked, "text").select("text", "whole", F.explode("asked").alias("of")).select(
+    distinct = documents.groupBy("text").agg(F.first("whole").alias("whole"))
+    wanted = distinct.join(asked, "text").select("text", "whole", F.explode("asked").alias("of")).select(
         "text", "of.*", F.expr(f"substring(whole, cast(of.start + 1 as int), cast(of.count + {repeat - 1} as int))").alias("run")
     )
     parts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
     wanted = wanted.select("group", "parts", parts, "text", "start", "wanted", "run").repartition("group", "part")
     strings = wanted.sortWithinPartitions("group", "part").mapInArrow(_repeated_strings(repeat), "text long, start long, end long")
+    strings = stored(strings, "repeated-strings")  # what it shuffled can go before texts move again
 
     return copied.unionByName(equal).unionByName(strings).groupBy("text").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 

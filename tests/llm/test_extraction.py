@@ -2,6 +2,8 @@ from __future__ import annotations
 
 from cinemetry.llm.extraction import extract_main_text, main_text
 
+from .conftest import made_up_text
+
 LONG = "A long made-up sentence that carries the story on and gives this block plenty of text."
 PAGE = f"""<!doctype html><html><head><title>T</title><style>p{{}}</style></head><body>
 <header><h1>Site</h1></header><nav><ul><li><a href=/>Home</a></ul></nav>
@@ -57,3 +59,11 @@ def test_odd_pages(spark):
     got = [r.text for r in extract_main_text(df).orderBy("page_id").collect()]
     assert got[:4] == [""] * 4 and got[4:7] == ["plain text", "only", "cut off"] and got[-1] == "deep" and None not in got
     assert extract_main_text(df.where("false")).count() == 0
+
+
+def test_title_before_the_article_and_form_around_the_page():
+    story = "".join(f"<p>{made_up_text(i, 40)}.</p>" for i in range(4))
+    told = "\n".join(f"{made_up_text(i, 40)}." for i in range(4))
+    search = "<form action='/find'><label>Find</label><input name='q'> stories here</form>"
+    assert main_text(f"<nav><h1>Site</h1></nav><main><h1>Title</h1>{search}<article>{story}</article></main>") == f"Title\n{told}"
+    assert main_text(f"<body><form id='page'><nav>Menu</nav><div>{search}</div><main>{story}</main></form></body>") == told

@@ -4,6 +4,7 @@ import random
 import re
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from cinemetry.llm import near_duplicates
@@ -71,3 +72,9 @@ def test_other_shingles_and_similarity(frame):
 def test_nothing_to_compare(frame):
     assert near_duplicate_groups(frame(["a"]).where("false")).count() == 0
     assert near_duplicate_groups(frame([None, ""])).select("component_id").distinct().count() == 2
+
+
+def test_long_unrelated_sets_share_no_block():
+    pick = np.random.default_rng(5)
+    keys = [near_duplicates.block_keys(np.unique(pick.integers(0, 2**64, 100_000, np.uint64)), Fraction(9, 10), 1.2) for _ in range(30)]
+    assert len(np.unique(np.concatenate([np.unique(k) for k in keys]))) == sum(len(np.unique(k)) for k in keys)
