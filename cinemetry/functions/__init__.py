@@ -19,7 +19,6 @@ from cinemetry.functions.parse import (
     price_parts,
     rating_class,
     title_id,
-    title_number,
     title_url,
 )
 from cinemetry.functions.text import double_or_null, int_or_null, strip_non_ascii, strip_or_blank, strip_ws
@@ -48,6 +47,5 @@ __all__ = [
     "strip_or_blank",
     "strip_ws",
     "title_id",
-    "title_number",
     "title_url",
 ]

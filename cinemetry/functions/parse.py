@@ -54,11 +54,6 @@ def title_id(url: str | Column) -> Column:
     return entity_id_from_url(url, "tt")
 
 
-def title_number(url: str | Column) -> Column:
-    """Digits of the first 'tt' + 7 or more digits in a URL, as a number (null if none)."""
-    digits = F.regexp_extract(_col(url), r"tt([0-9]{7,})", 1)
-    return F.when(digits != "", digits.try_cast("long"))
-
 
 def parse_likes(s: str | Column) -> Column:
     """Like-count text to an integer: '43K' 43000, '812' 812, else 0.

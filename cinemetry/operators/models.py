@@ -33,6 +33,8 @@ SPLIT_SEED = "17"
 FOREST_SEED = 17
 TREE_DEPTH = 8
 N_TREES = 6
+#: Ranges that the values of a numeric feature are dealt to before the trees see them.
+NUMERIC_RANGES = 64
 # Memory for the split statistics of one pass over the data. The number of
 # bins grows with the largest vocabulary (directors, actors), so a larger
 # budget lets each pass split more tree nodes at once.
@@ -50,15 +52,13 @@ TRAINING_COLUMNS = [
 # -- training rows ----------------------------------------------------------------
 
 
-def joined_training_rows(cleaned_metadata: DataFrame, catalog: DataFrame, page_id: Column | None = None) -> DataFrame:
+def joined_training_rows(cleaned_metadata: DataFrame, catalog: DataFrame) -> DataFrame:
     """Cleaned metadata joined to catalogue star classes by title-page id.
 
-    The metadata id is parsed from its link (``page_id`` overrides how); the
-    catalogue's imdbid is read as an integer. A link without a readable id
+    The metadata id is parsed from its link; the catalogue's imdbid is read as an integer. A link without a readable id
     matches nothing; an id shared by several catalogue films gives a row each.
     """
-    pid = numeric_id_from_url("movie_imdb_link") if page_id is None else page_id
-    meta = cleaned_metadata.withColumn("_page_id", pid).where(
+    meta = cleaned_metadata.withColumn("_page_id", numeric_id_from_url("movie_imdb_link")).where(
         F.col("_page_id").isNotNull()
     )
     cat = catalog.select(
@@ -238,14 +238,32 @@ def _code_columns() -> list[str]:
     return [FEATURE_CODE_NAMES[c] for c in CATEGORICAL_FEATURES]
 
 
+def numeric_ranges(rows: DataFrame, columns: Sequence[str] = CONTINUOUS_FEATURES, ranges: int = NUMERIC_RANGES) -> dict[str, list[float]]:
+    """Upper bounds of ranges that hold about equally many of each column's values."""
+    shares = [i / ranges for i in range(1, ranges)]
+    bounds = rows.agg(*[F.percentile_approx(F.col(c).cast("double"), shares).alias(c) for c in columns]).first()
+    return {c: sorted(set(bounds[c] or [])) for c in columns}
+
+
+def _range_number(value: Column, bounds: Sequence[float]) -> Column:
+    """How many of the bounds a value exceeds."""
+    return F.size(F.filter(F.array(*map(F.lit, bounds)).cast("array<double>"), lambda b: b < value)).cast("double")
+
+
 def with_features(
-    encoded: DataFrame, sizes: dict[str, int], categorical: set[str] | None = None, label: str | None = "label"
+    encoded: DataFrame,
+    sizes: dict[str, int],
+    categorical: set[str] | None = None,
+    label: str | None = "label",
+    ranges: dict[str, list[float]] | None = None,
 ) -> DataFrame:
     """Assemble the 7-feature vector (5 codes, budget, likes) with categorical metadata.
 
     A code column is declared categorical with arity size + 1 (the extra
     value is the unseen code); ``categorical`` limits which are declared.
-    The label is declared nominal with six classes.
+    The label is declared nominal with six classes. With ``ranges`` the two
+    numeric features are the numbers of their ranges: the trees' bins follow the
+    largest vocabulary, and numeric features would otherwise use as many.
     """
     codes = _code_columns()
     declared = set(CATEGORICAL_FEATURES) if categorical is None else categorical
@@ -259,7 +277,9 @@ def with_features(
         else:
             col = col.alias(f"_f_{name}", metadata={"ml_attr": {"type": "numeric", "name": name}})
         cols.append(col)
-    cols += [F.col(c).cast("double").alias(f"_f_{c}") for c in CONTINUOUS_FEATURES]
+    for c in CONTINUOUS_FEATURES:
+        value = F.col(c).cast("double")
+        cols.append((_range_number(value, ranges[c]) if ranges else value).alias(f"_f_{c}"))
     extra = [c for c in encoded.columns if c not in {f"_f_{x}" for x in codes + CONTINUOUS_FEATURES}]
     if label is not None:
         label_meta = {"ml_attr": {"type": "nominal", "num_vals": N_CLASSES, "name": "label"}}
@@ -279,17 +299,23 @@ def max_bins(sizes: dict[str, int], categorical: set[str]) -> int:
 
 
 def enough_rows(train_features: DataFrame, sizes: dict[str, int], n_training_rows: int) -> DataFrame:
-    """Training rows with a ``weight``, repeated until there are as many as the largest arity.
+    """Training rows with a ``weight`` of 1, and as many of weight 0 as the largest arity needs.
 
-    Spark's trees take no categorical feature with more values than rows. Where
-    there are fewer rows, each comes k times with weight 1/k, which leaves
-    every count, and so every split, as it was.
+    Spark's trees take no categorical feature with more values than rows. Rows
+    without weight change no count, no split and no sample of the others.
     """
-    copies = -(-max_bins(sizes, set(CATEGORICAL_FEATURES)) // n_training_rows)
-    weighted = train_features.withColumn("weight", F.lit(1.0 / copies))
-    if copies == 1:
+    missing = max_bins(sizes, set(CATEGORICAL_FEATURES)) - n_training_rows
+    weighted = train_features.withColumn("weight", F.lit(1.0))
+    if missing <= 0:
         return weighted
-    return weighted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy")
+    empty = weighted.limit(1).withColumn("weight", F.lit(0.0))
+    return weighted.unionByName(empty.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(missing)))).drop("_copy"))
+
+
+def in_fixed_order(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows in partitions and an order that depend on the rows alone, since a forest samples them by place."""
+    parts = max(8, n_rows // 100_000)
+    return rows.repartition(parts, "movie_title", "movieid").sortWithinPartitions("movie_title", "movieid")
 
 
 # -- forest vote ------------------------------------------------------------------------
@@ -314,6 +340,11 @@ class TrainedModels:
     forest: object
     sizes: dict[str, int]
     categorical: set[str]
+    ranges: dict[str, list[float]] | None = None
+
+    def features(self, coded: DataFrame, label: str | None = "label") -> DataFrame:
+        """Coded rows with the features that the models were trained on."""
+        return with_features(coded, self.sizes, self.categorical, label, self.ranges)
 
     def predict_tree(self, features: DataFrame) -> DataFrame:
         return (
@@ -370,8 +401,10 @@ def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical:
 
 
 def save_forest(models: TrainedModels, vocab: Vocabulary, folder: str) -> None:
-    """Store the forest with the vocabularies that code its features, in a new folder."""
+    """Store the forest with the vocabularies and ranges that code its features, in a new folder."""
     models.forest.write().save(f"{folder}/forest")
+    ranges = [(c, bounds) for c, bounds in (models.ranges or {}).items()]
+    vocab.table.sparkSession.createDataFrame(ranges, "column_name string, bounds array<double>").coalesce(1).write.parquet(f"{folder}/ranges")
     vocab.table.write.parquet(f"{folder}/vocabulary")
 
 
@@ -379,7 +412,8 @@ def load_forest(spark: SparkSession, folder: str) -> tuple[TrainedModels, Vocabu
     """The forest and vocabularies that ``save_forest`` stored."""
     vocab = Vocabulary.of(spark.read.parquet(f"{folder}/vocabulary"))
     forest = RandomForestClassificationModel.load(f"{folder}/forest")
-    return TrainedModels(None, forest, vocab.sizes, set(CATEGORICAL_FEATURES)), vocab
+    ranges = {r.column_name: r.bounds for r in spark.read.parquet(f"{folder}/ranges").collect()}
+    return TrainedModels(None, forest, vocab.sizes, set(CATEGORICAL_FEATURES), ranges or None), vocab
 
 
 def train_trees(

@@ -95,7 +95,8 @@ def load_metadata_file(
 ) -> DataFrame:
     """Clean a metadata CSV (training or films to score) and store it keyed by title."""
     schema = UPCOMING_FILMS if upcoming else FILM_METADATA
-    raw = read_csv(spark, csv_path, schema, blank_text=False)
+    others = [name for name in schema.fieldNames() if name != "movie_title"]
+    raw = read_csv(spark, csv_path, schema, blank_text=False, optional=others)
     cleaned = clean_upcoming_metadata(raw) if upcoming else clean_training_metadata(raw)
     store = KeyedTable(spark, target or run_folder(spark, "metadata_file"), ["movie_title"], schema)
     return store.write(cleaned, mode=mode, unique=True)

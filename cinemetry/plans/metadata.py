@@ -32,13 +32,17 @@ def clean_upcoming_metadata(upcoming: DataFrame) -> DataFrame:
     return C.clean_metadata(upcoming, UPCOMING_FILMS, TEXT_COLUMNS_UPCOMING, UPCOMING_FILL)
 
 
+def store_training_metadata(spark: SparkSession, metadata: DataFrame, target: str | None = None, mode: str = "error") -> DataFrame:
+    """Clean flat metadata of any origin and store it keyed by title; returns the stored table."""
+    store = KeyedTable(spark, target or run_folder(spark, "film_metadata"), ["movie_title"], FILM_METADATA)
+    return store.write(clean_training_metadata(metadata), mode=mode, unique=True)
+
+
 def load_training_metadata(
     spark: SparkSession, tables_dir: str, target: str | None = None, mode: str = "error"
 ) -> DataFrame:
     """Clean the training metadata and store it keyed by title; returns the stored table."""
-    cleaned = clean_training_metadata(Tables(spark, tables_dir).film_metadata)
-    store = KeyedTable(spark, target or run_folder(spark, "film_metadata"), ["movie_title"], FILM_METADATA)
-    return store.write(cleaned, mode=mode, unique=True)
+    return store_training_metadata(spark, Tables(spark, tables_dir).film_metadata, target, mode)
 
 
 def load_upcoming_metadata(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetry.functions import numeric_id_from_url
@@ -67,25 +67,28 @@ def validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 @dataclass
 class TrainingSet:
-    """Training rows, their vocabulary and coded rows, fitted once per job."""
+    """Training rows, their vocabulary and coded rows, fitted once per job.
+
+    ``coded`` also has the rows that lack a feature; ``encoded`` are the others.
+    """
 
     joined: DataFrame
-    rows: DataFrame
     vocab: M.Vocabulary
+    coded: DataFrame
     encoded: DataFrame
 
     @classmethod
-    def from_parts(cls, meta: DataFrame, catalog: DataFrame, page_id: Column | None = None) -> TrainingSet:
-        joined = M.joined_training_rows(meta, catalog, page_id).persist()
-        rows = joined.dropna(subset=[*CATEGORICAL_FEATURES, *CONTINUOUS_FEATURES, "rating"])
-        vocab = M.Vocabulary.fit(rows)
-        encoded = (
-            vocab.encode(rows)
+    def from_parts(cls, meta: DataFrame, catalog: DataFrame) -> TrainingSet:
+        joined = M.joined_training_rows(meta, catalog).where(F.col("rating").isNotNull()).persist()
+        features = [*CATEGORICAL_FEATURES, *CONTINUOUS_FEATURES]
+        vocab = M.Vocabulary.fit(joined.dropna(subset=features))
+        coded = (
+            vocab.encode(joined)
             .withColumn("is_validation", M.is_validation())
             .withColumn("label", F.col("rating").cast("int"))
             .persist()
         )
-        return cls(joined, rows, vocab, encoded)
+        return cls(joined, vocab, coded, coded.dropna(subset=features))
 
     @classmethod
     def build(cls, spark: SparkSession, tables_dir: str) -> TrainingSet:
@@ -93,33 +96,33 @@ class TrainingSet:
         return cls.from_parts(meta, catalog)
 
     def release(self) -> None:
-        self.encoded.unpersist()
+        self.coded.unpersist()
         self.joined.unpersist()
 
-    def naive_bayes_rows(self) -> DataFrame:
-        """Joined rows before the completeness filter, minus rows without a label."""
-        return (
-            self.vocab.encode(self.joined.where(F.col("rating").isNotNull()))
-            .withColumn("is_validation", M.is_validation())
-            .withColumn("label", F.col("rating").cast("int"))
-        )
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Store ``result`` and release what it was made from."""
+        checkpoint_root(result.sparkSession)
+        try:
+            return result.checkpoint()
+        finally:
+            self.release()
 
 
 def encoded_training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows with each categorical feature replaced by its code."""
     ts = TrainingSet.build(spark, tables_dir)
-    return ts.encoded.select("movie_title", "movieid", *CODE_COLUMNS, *CONTINUOUS_FEATURES, "label")
+    return ts.finish(ts.encoded.select("movie_title", "movieid", *CODE_COLUMNS, *CONTINUOUS_FEATURES, "label"))
 
 
 def _naive_bayes(ts: TrainingSet) -> DataFrame:
-    rows = ts.naive_bayes_rows()
-    train, valid = rows.where(~F.col("is_validation")), rows.where("is_validation")
+    train, valid = ts.coded.where(~F.col("is_validation")), ts.coded.where("is_validation")
     return M.predict_naive_bayes(train, valid, CODE_COLUMNS).select("movie_title", "movieid", "label", "prediction")
 
 
 def naive_bayes_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Naive Bayes prediction for every validation row."""
-    return _naive_bayes(TrainingSet.build(spark, tables_dir))
+    ts = TrainingSet.build(spark, tables_dir)
+    return ts.finish(_naive_bayes(ts))
 
 
 @dataclass
@@ -127,9 +130,6 @@ class FittedModels:
     trees: M.TrainedModels
     ts: TrainingSet
 
-    def features(self, df: DataFrame, label: str | None = "label") -> DataFrame:
-        return M.with_features(df, self.trees.sizes, self.trees.categorical, label=label)
-
 
 def fit_models(ts: TrainingSet, only_forest: bool = False) -> FittedModels:
     """Train the tree and the forest (or it alone) on the training side of the split."""
@@ -138,16 +138,19 @@ def fit_models(ts: TrainingSet, only_forest: bool = False) -> FittedModels:
     if n_train == 0:
         raise ValueError("no training rows on the training side of the split")
     categorical = set(CATEGORICAL_FEATURES)
-    train_features = M.enough_rows(M.with_features(train, ts.vocab.sizes, categorical), ts.vocab.sizes, n_train).persist()
+    ranges = M.numeric_ranges(train)
+    ordered = M.in_fixed_order(M.with_features(train, ts.vocab.sizes, categorical, ranges=ranges), n_train)
+    train_features = M.enough_rows(ordered, ts.vocab.sizes, n_train).persist()
     try:
         trees = M.train_trees(train_features, ts.vocab.sizes, categorical, only_forest=only_forest)
+        trees.ranges = ranges
     finally:
         train_features.unpersist()
     return FittedModels(trees, ts)
 
 
 def _validation_predictions(fm: FittedModels) -> DataFrame:
-    valid = fm.features(fm.ts.encoded.where(F.col("is_validation")))
+    valid = fm.trees.features(fm.ts.encoded.where(F.col("is_validation")))
     keep = ["movie_title", "movieid", F.col("label").cast("int").alias("label"), "prediction"]
     tree = fm.trees.predict_tree(valid).select(F.lit("decision_tree").alias("model"), *keep)
     forest = fm.trees.predict_forest(valid).select(F.lit("random_forest").alias("model"), *keep)
@@ -159,7 +162,8 @@ def _validation_predictions(fm: FittedModels) -> DataFrame:
 
 def validation_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each model's predicted class next to the true class for every validation row."""
-    return _validation_predictions(fit_models(TrainingSet.build(spark, tables_dir)))
+    ts = TrainingSet.build(spark, tables_dir)
+    return ts.finish(_validation_predictions(fit_models(ts)))
 
 
 def accuracy_report(predictions: DataFrame) -> DataFrame:
@@ -172,8 +176,8 @@ def accuracy_report(predictions: DataFrame) -> DataFrame:
 
 def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train the three classifiers and report each one's validation accuracy."""
-    fm = fit_models(TrainingSet.build(spark, tables_dir))
-    return accuracy_report(_validation_predictions(fm))
+    ts = TrainingSet.build(spark, tables_dir)
+    return ts.finish(accuracy_report(_validation_predictions(fit_models(ts))))
 
 
 def upcoming_feature_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,8 +194,7 @@ def upcoming_feature_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_upcoming(trees: M.TrainedModels, vocab: M.Vocabulary, upcoming_clean: DataFrame) -> DataFrame:
     """Forest predictions for the films to score: (movie_title, rating)."""
     coded = vocab.encode(upcoming_clean).dropna(subset=CONTINUOUS_FEATURES)
-    feats = M.with_features(coded, trees.sizes, trees.categorical, label=None)
-    return trees.predict_forest(feats).select("movie_title", F.col("prediction").alias("rating"))
+    return trees.predict_forest(trees.features(coded, label=None)).select("movie_title", F.col("prediction").alias("rating"))
 
 
 def preview(predictions: DataFrame, n: int = 20) -> DataFrame:

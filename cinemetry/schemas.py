@@ -116,12 +116,15 @@ _UPCOMING_DROPPED = {
 # Films still to be scored: 21 of the training columns, same order.
 UPCOMING_FILMS = T.StructType([f for f in FILM_METADATA.fields if f.name not in _UPCOMING_DROPPED])
 
+PAGE_REQUESTS = _struct(("page_id", LONG), ("request_url", STRING))
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "films": FILMS,
     "film_ratings": FILM_RATINGS,
     "film_links": FILM_LINKS,
     "fx_rates": FX_RATES,
     "title_pages": TITLE_PAGES,
+    "page_requests": PAGE_REQUESTS,
     "like_widgets": LIKE_WIDGETS,
     "scraped_films": SCRAPED_FILMS,
     "film_metadata": FILM_METADATA,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,12 +69,13 @@ def read_csv(
     schema: T.StructType,
     blank_text: bool = True,
     multiline: bool = True,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """Read a headered CSV, matching columns by header name and applying ``schema``.
+    """Read a headered CSV, matching columns by header name in any letter case and applying ``schema``.
 
     Every cell is read as text first, so the header decides which column is
     which whatever the file's order; the declared types are applied after.
-    A declared column the header lacks reads as null. With ``blank_text`` an
+    A declared column that the header lacks is an error, unless it is in ``optional`` and reads as null. With ``blank_text`` an
     empty text cell reads as '' rather than null. ``multiline`` allows quoted
     line breaks (files are then read whole).
     """
@@ -83,10 +86,13 @@ def read_csv(
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    present = set(raw.columns)
+    present = {name.strip().lower(): name for name in raw.columns}
+    missing = [name for name in schema.fieldNames() if name.lower() not in present and name not in optional]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
     cols = []
     for f in schema.fields:
-        c = F.col(f"`{f.name}`") if f.name in present else F.lit(None).cast(T.StringType())
+        c = F.col(f"`{present[f.name.lower()]}`") if f.name.lower() in present else F.lit(None).cast(T.StringType())
         if isinstance(f.dataType, T.StringType):
             cols.append((F.coalesce(c, F.lit("")) if blank_text else c).alias(f.name))
         else:

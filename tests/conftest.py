@@ -27,6 +27,7 @@ TABLES = [
     "film_links",
     "fx_rates",
     "title_pages",
+    "page_requests",
     "like_widgets",
     "scraped_films",
     "film_metadata",

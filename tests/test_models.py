@@ -172,14 +172,14 @@ def test_approximate_answers_hold_their_bounds(spark, sf001):
         assert sum(v >= m for v in vals) >= n / 2 - 0.01 * n
 
 
-def test_few_rows_are_repeated_so_that_every_feature_stays_categorical(spark):
+def test_few_rows_are_padded_so_that_every_feature_stays_categorical(spark):
     rows = [(f"t{i}", f"d{i}", f"a{i}", "l", "c", f"g{i % 2}", 1000 + i, 10 * i, 1 + i % 2) for i in range(40)]
     names = "movie_title string, director_name string, actor_1_name string, language string, content_rating string,"
     df = spark.createDataFrame(rows, names + " genres string, budget long, cast_total_facebook_likes int, rating int")
     vocab = M.Vocabulary.fit(df)
     feats = M.with_features(vocab.encode(df).withColumn("label", F.col("rating")), vocab.sizes, set(CATEGORICAL_FEATURES))
     enough = M.enough_rows(feats, vocab.sizes, 40)
-    assert enough.count() == 80 and enough.agg(F.sum("weight")).first()[0] == 40
+    assert enough.count() == 41 and enough.agg(F.sum("weight")).first()[0] == 40
     attributes = enough.schema["features"].metadata["ml_attr"]["attrs"]
     assert len(attributes["nominal"]) == 5
     tree = M.train_trees(enough, vocab.sizes, set(CATEGORICAL_FEATURES)).predict_tree(feats)

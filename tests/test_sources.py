@@ -72,6 +72,12 @@ def test_csv_matches_columns_by_header(spark, scratch_dir):
     schema = T.StructType([T.StructField("b", T.IntegerType()), T.StructField("a", T.StringType())])
     spark.createDataFrame([("x", 1)], "a string, b int").write.option("header", "true").csv(f"{scratch_dir}/c")
     assert [tuple(r) for r in read_csv(spark, f"{scratch_dir}/c", schema).collect()] == [(1, "x")]
+    capitals = T.StructType([T.StructField("B", T.IntegerType()), T.StructField("A", T.StringType())])
+    assert [tuple(r) for r in read_csv(spark, f"{scratch_dir}/c", capitals).collect()] == [(1, "x")]
+    more = T.StructType([*schema, T.StructField("z", T.StringType())])
+    with pytest.raises(ValueError, match="has no column z"):
+        read_csv(spark, f"{scratch_dir}/c", more)
+    assert read_csv(spark, f"{scratch_dir}/c", more, optional=["z"], blank_text=False).first().z is None
 
 
 def test_json_round_trip_nested(spark, scratch_dir, sf001):
