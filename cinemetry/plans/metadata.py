@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinemetry.operators import cleaning as C
 from cinemetry.schemas import (
@@ -59,6 +60,14 @@ def director_mean_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.director_mean_score(Tables(spark, tables_dir).film_metadata)
 
 
+def metadata_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Film counts and mean scores by country, language and year, with all subtotals (null: every value)."""
+    distinct = Tables(spark, tables_dir).film_metadata.distinct()
+    return clean_training_rows(distinct).cube("country", "language", "title_year").agg(
+        F.count("*").alias("n_films"), F.avg("imdb_score").alias("mean_imdb_score")
+    )
+
+
 def metadata_imdb_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title-page id parsed from each training metadata link."""
     return C.metadata_imdb_ids(Tables(spark, tables_dir).film_metadata)

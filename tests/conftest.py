@@ -9,6 +9,7 @@ import math
 import os
 import sys
 import tempfile
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -91,6 +92,8 @@ def _norm(v):
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v
+    if isinstance(v, datetime) and v.tzinfo:
+        return v.astimezone().replace(tzinfo=None)  # Spark gives local times without a zone
     if hasattr(v, "asDict"):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
