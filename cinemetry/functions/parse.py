@@ -54,7 +54,6 @@ def title_id(url: str | Column) -> Column:
     return entity_id_from_url(url, "tt")
 
 
-
 def parse_likes(s: str | Column) -> Column:
     """Like-count text to an integer: '43K' 43000, '812' 812, else 0.
 
