@@ -330,7 +330,7 @@ def select_html(
     selector (empty, never null, when nothing matches). Pages are parsed in
     Arrow batches inside the executors; when the input has fewer partitions
     than ``min_partitions`` (default: the cluster's parallelism) it is first
-    spread round-robin so every core parses.
+    spread round-robin so every core parses. Streams always are.
     """
     # Ship this module's parser and selector classes with the task closure, so
     # executors need no installed copy of the package.
@@ -340,7 +340,7 @@ def select_html(
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     src = df.select(*keep, html_col)
-    if src.rdd.getNumPartitions() < target:
+    if df.isStreaming or src.rdd.getNumPartitions() < target:
         src = src.repartition(target)
     out_schema = T.StructType(
         [df.schema[k] for k in keep] + [T.StructField(n, T.ArrayType(T.StringType(), False), False) for n in names]

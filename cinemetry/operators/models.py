@@ -30,6 +30,7 @@ from cinemetry.session import checkpoint_root
 
 BROADCAST_MAX_VALUES = 2_000_000
 SPLIT_SEED = "17"
+FOLD_SEED = "23"
 FOREST_SEED = 17
 TREE_DEPTH = 8
 N_TREES = 6
@@ -231,6 +232,12 @@ def is_validation(title: str | Column = "movie_title", seed: str = SPLIT_SEED) -
     return (F.conv(head, 16, 10).cast("long") % 10) == 0
 
 
+def fold(title: str | Column = "movie_title", folds: int = 3, seed: str = FOLD_SEED) -> Column:
+    """A title's fold, from 0: md5('<seed>:' + title), first 8 hex digits, mod ``folds``."""
+    t = F.col(title) if isinstance(title, str) else title
+    return (F.conv(F.substring(F.md5(F.concat(F.lit(seed + ":"), t)), 1, 8), 16, 10).cast("long") % folds).cast("int")
+
+
 # -- features ---------------------------------------------------------------------------
 
 
@@ -384,16 +391,23 @@ def train_tree(train_features: DataFrame, sizes: dict[str, int], categorical: se
     ).fit(_weighted(train_features))
 
 
-def train_forest(train_features: DataFrame, sizes: dict[str, int], categorical: set[str], seed: int = FOREST_SEED):
-    """Six such trees on bootstrap samples, each split on a random feature subset."""
+def train_forest(
+    train_features: DataFrame,
+    sizes: dict[str, int],
+    categorical: set[str],
+    seed: int = FOREST_SEED,
+    n_trees: int = N_TREES,
+    depth: int = TREE_DEPTH,
+):
+    """By default six such trees, on bootstrap samples, each split on a random feature subset."""
     return RandomForestClassifier(
         featuresCol="features",
         labelCol="label",
         weightCol="weight",
         impurity="gini",
-        maxDepth=TREE_DEPTH,
+        maxDepth=depth,
         maxBins=max_bins(sizes, categorical),
-        numTrees=N_TREES,
+        numTrees=n_trees,
         featureSubsetStrategy="auto",
         maxMemoryInMB=TREE_MEMORY_MB,
         seed=seed,

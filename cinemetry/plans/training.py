@@ -8,6 +8,7 @@ Bayes -> validation accuracy, and the forest scores the films to come.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,21 +132,26 @@ class FittedModels:
     ts: TrainingSet
 
 
-def fit_models(ts: TrainingSet, only_forest: bool = False) -> FittedModels:
-    """Train the tree and the forest (or it alone) on the training side of the split."""
-    train = ts.encoded.where(~F.col("is_validation"))
+def _training_features(train: DataFrame, vocab: M.Vocabulary) -> tuple[DataFrame, dict[str, list[float]]]:
+    """The rows as the trees learn from them, and the ranges of their numeric features."""
     n_train = train.count()
     if n_train == 0:
         raise ValueError("no training rows on the training side of the split")
-    categorical = set(CATEGORICAL_FEATURES)
     ranges = M.numeric_ranges(train)
-    ordered = M.in_fixed_order(M.with_features(train, ts.vocab.sizes, categorical, ranges=ranges), n_train)
-    train_features = M.enough_rows(ordered, ts.vocab.sizes, n_train).persist()
+    features = M.with_features(train, vocab.sizes, set(CATEGORICAL_FEATURES), ranges=ranges)
+    return M.enough_rows(M.in_fixed_order(features, n_train), vocab.sizes, n_train), ranges
+
+
+def fit_models(ts: TrainingSet, only_forest: bool = False) -> FittedModels:
+    """Train the tree and the forest (or it alone) on the training side of the split."""
+    categorical = set(CATEGORICAL_FEATURES)
+    features, ranges = _training_features(ts.encoded.where(~F.col("is_validation")), ts.vocab)
+    features.persist()
     try:
-        trees = M.train_trees(train_features, ts.vocab.sizes, categorical, only_forest=only_forest)
+        trees = M.train_trees(features, ts.vocab.sizes, categorical, only_forest=only_forest)
         trees.ranges = ranges
     finally:
-        train_features.unpersist()
+        features.unpersist()
     return FittedModels(trees, ts)
 
 
@@ -180,6 +186,51 @@ def compare_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ts.finish(accuracy_report(_validation_predictions(fit_models(ts))))
 
 
+def _fit_forests(train: DataFrame, vocab: M.Vocabulary, settings: Sequence[tuple[int, int]]) -> list[M.TrainedModels]:
+    """One forest per (number of trees, depth), all from the same rows."""
+    sizes, categorical = vocab.sizes, set(CATEGORICAL_FEATURES)
+    features, ranges = _training_features(train, vocab)
+    features.persist()
+    try:
+        forests = [M.train_forest(features, sizes, categorical, n_trees=n, depth=depth) for n, depth in settings]
+    finally:
+        features.unpersist()
+    return [M.TrainedModels(None, forest, sizes, categorical, ranges) for forest in forests]
+
+
+def tune_forest(train: DataFrame, vocab: M.Vocabulary, settings: Sequence[tuple[int, int]], folds: int = 3) -> list[tuple[int, int]]:
+    """For each (number of trees, depth), the rows and the correct predictions when each fold is predicted from the others."""
+    rows = train.withColumn("fold", M.fold(folds=folds))
+    totals = [(0, 0)] * len(settings)
+    for held in range(folds):
+        for i, fitted in enumerate(_fit_forests(rows.where(F.col("fold") != held), vocab, settings)):
+            scored = fitted.predict_forest(fitted.features(rows.where(F.col("fold") == held)))
+            n, correct = scored.agg(F.count(F.lit(1)), F.count_if(F.col("prediction") == F.col("label"))).first()
+            totals[i] = (totals[i][0] + n, totals[i][1] + correct)
+    return totals
+
+
+def forest_tuning(
+    spark: SparkSession, tables_dir: str, trees: Sequence[int] = (6, 20), depths: Sequence[int] = (4, 8), target: str | None = None
+) -> DataFrame:
+    """How well forests of each size and depth predict, by cross-validation on the training side.
+
+    The best setting (of equal ones the one with fewer trees, then with less depth) is trained
+    on the whole training side and stored with its vocabularies under ``target``.
+    """
+    settings = sorted((n, depth) for n in set(trees) for depth in set(depths))
+    ts = TrainingSet.build(spark, tables_dir)
+    try:
+        train = ts.encoded.where(~F.col("is_validation"))
+        totals = tune_forest(train, ts.vocab, settings)
+        best = max(range(len(settings)), key=lambda i: totals[i][1])
+        M.save_forest(_fit_forests(train, ts.vocab, [settings[best]])[0], ts.vocab, target or run_folder(spark, "tuned_forest"))
+    finally:
+        ts.release()
+    rows = [(*setting, n, correct, correct / n, i == best) for i, (setting, (n, correct)) in enumerate(zip(settings, totals))]
+    return spark.createDataFrame(rows, "n_trees int, max_depth int, n_rows long, n_correct long, accuracy double, chosen boolean")
+
+
 def upcoming_feature_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Films to score with their features coded by the training vocabularies."""
     t = Tables(spark, tables_dir)

@@ -112,18 +112,22 @@ def test_naive_bayes_matches_formula(spark):
     assert got == _nb_brute_force(local, local, cols)
 
 
-def test_trees_learn_a_planted_label(spark):
+def _planted(spark):
     # the label is a function of two categorical codes, so a depth-8 tree can fit it
     data = []
     for i in range(400):
         g, s = i % 6, (i // 6) % 5
         label = 1 + (2 if g in (1, 4) else 0) + (1 if s == 0 else 0)
         data.append((f"t{i}", f"d{i % 13}", f"a{i % 17}", f"l{s}", f"c{i % 3}", f"g{g}", 1000 + i, 10 * i, label))
-    df = spark.createDataFrame(
+    return spark.createDataFrame(
         data,
         "movie_title string, director_name string, actor_1_name string, language string, content_rating string,"
         " genres string, budget long, cast_total_facebook_likes int, rating int",
     )
+
+
+def test_trees_learn_a_planted_label(spark):
+    df = _planted(spark)
     vocab = M.Vocabulary.fit(df)
     encoded = vocab.encode(df).withColumn("label", F.col("rating"))
     feats = M.with_features(encoded, vocab.sizes, set(CATEGORICAL_FEATURES))
@@ -217,3 +221,15 @@ def test_streamed_films_are_scored_by_the_stored_forest(spark, sf001, scratch_di
         got = {r.movie_title: r.rating for r in stream.streaming_predictions(spark, tables, state).collect()}
     assert 0 < first < len(got)
     assert got == {r.movie_title: r.rating for r in training.predict_ratings(spark, tables, show=False).collect()}
+
+
+def test_each_row_is_predicted_once_by_a_forest_that_has_not_seen_it(spark, monkeypatch):
+    df = _planted(spark)
+    vocab = M.Vocabulary.fit(df)
+    rows = vocab.encode(df.withColumn("movieid", F.monotonically_increasing_id())).withColumn("label", F.col("rating")).persist()
+    learned, fit = [], training._fit_forests
+    monkeypatch.setattr(training, "_fit_forests", lambda train, *rest: learned.append({r[0] for r in train.select("movie_title").collect()}) or fit(train, *rest))
+    (n_flat, flat), (n_deep, deep) = training.tune_forest(rows, vocab, [(1, 1), (4, 8)])
+    assert n_flat == n_deep == 400 and flat < deep and deep > 300
+    folds = [{f"t{i}" for i in range(400) if int(hashlib.md5(f"23:t{i}".encode()).hexdigest()[:8], 16) % 3 == k} for k in range(3)]
+    assert learned == [{f"t{i}" for i in range(400)} - held for held in folds]
