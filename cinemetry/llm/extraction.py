@@ -11,8 +11,10 @@ around the other clusters are kept as well.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -51,19 +53,37 @@ _WINDOW = [math.exp(-((i / SMOOTHING_LINES) ** 2) / 2) for i in range(-SMOOTHING
 _NAME_BREAKS = str.maketrans("-_", "  ")
 
 
+class Element(NamedTuple):
+    """An open element; the numbers are those of the innermost such element around its text, itself included, or -1."""
+
+    tag: str
+    number: int
+    aside: bool
+    region: int
+    named: int
+    in_main: bool
+    in_title: bool
+
+
 class PageLines(HTMLParser):
-    """Turns a page's events into lines: text, number of tags, and the elements around it."""
+    """Collects a page's lines of text, each with its number of tags and its innermost element.
+
+    Elements are numbered as they open, so those inside element ``e`` are the
+    numbers from ``e`` up to ``end[e]``. This keeps time and memory in
+    proportion to the page, however deep its elements are nested.
+    """
 
-    def __init__(self):
+    def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element number, holds no main text
-        self.elements = 1
+        self.open = [Element("", 0, False, -1, -1, False, False)]
+        self.places: dict[str, list[int]] = {}  # where each tag stands among the open elements
+        self.blocks: list[int] = []  # and where those do that start a line
+        self.parent, self.end = [-1], [0]
         self.regions: set[int] = set()
-        self.named: set[int] = set()  # elements whose names say that they hold no main text
-        self.titles: set[int] = set()  # headings of the first level inside a main element
-        self.around_main: set[int] = set()
-        self.around_article: set[int] = set()
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.named: list[tuple[int, int]] = []  # elements whose names say that they hold no main text, and the next such one around each
+        self.mains: list[int] = []
+        self.articles: list[int] = []
+        self.lines: list[tuple[str, int, Element]] = []
         self.text: list[str] = []
         self.tags = 0
 
@@ -74,9 +94,24 @@ class PageLines(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.lines.append((text, self.tags, tuple(number for _, number, _ in self.open)))
+            self.lines.append((text, self.tags, self.open[-1]))
         self.text, self.tags = [], 0
 
+    def end_page(self) -> None:
+        self.close()
+        self.end_line()
+        self.close_from(0)
+
+    def close_from(self, place: int) -> None:
+        """Close the open element at this place and all inside it."""
+        for element in reversed(self.open[place:]):
+            self.end[element.number] = len(self.parent)
+            if element.number:
+                self.places[element.tag].pop()
+                if element.tag not in INLINE_TAGS:
+                    self.blocks.pop()
+        del self.open[place:]
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.text.append(" ")
@@ -85,79 +120,55 @@ class PageLines(HTMLParser):
             return
         if tag not in INLINE_TAGS:
             self.end_line()
-            self.close_lines(tag)
-        aside, named = self.open[-1][2] or tag in ASIDE_TAGS, False
+            # A new block ends an open paragraph, and what was left open inside it.
+            if self.blocks and self.open[self.blocks[-1]].tag == "p":
+                self.close_from(self.blocks[-1])
+        around, number = self.open[-1], len(self.parent)
+        aside, named = around.aside or tag in ASIDE_TAGS, False
+        in_region = around.region >= 0
         if tag == "header":
             # An article's own header holds its title.
-            aside = aside or not self.in_region()
+            aside = aside or not in_region
         elif attrs and not aside and tag not in ("html", "body"):
             names = " ".join([v for k, v in attrs if v and k in ("class", "id", "role")]).lower().translate(_NAME_BREAKS).split()
             found = {name for before, name in zip(["", *names], names) if name in ASIDE_NAMES and before not in LAYOUT_WORDS}
-            named = bool(found) and not (found <= HEADER_NAMES and self.in_region())
+            named = bool(found) and not (found <= HEADER_NAMES and in_region)
             # Within a line there is no main text to wrap.
             aside = any(k == "hidden" for k, _ in attrs) or (named and tag in INLINE_TAGS)
         # Some sites put a form around the whole page.
-        if (named or tag == "form") and not aside:
-            self.named.add(self.elements)
-        if tag in REGION_TAGS and not aside:
-            self.regions.add(self.elements)
-            around = self.around_main if tag == "main" else self.around_article
-            around.update([self.elements, *(number for _, number, _ in self.open)])
-        if tag == "h1" and any(t == "main" for t, _, _ in self.open):
-            self.titles.add(self.elements)
-        self.open.append((tag, self.elements, aside))
-        self.elements += 1
+        named = (named or tag == "form") and not aside
+        if named:
+            self.named.append((number, around.named))
+        region = tag in REGION_TAGS and not aside
+        if region:
+            self.regions.add(number)
+            (self.mains if tag == "main" else self.articles).append(number)
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag not in INLINE_TAGS:
+            self.blocks.append(len(self.open))
+        self.open.append(
+            Element(
+                tag,
+                number,
+                aside,
+                number if region else around.region,
+                number if named else around.named,
+                around.in_main or tag == "main",
+                around.in_title or (tag == "h1" and around.in_main),
+            )
+        )
+        self.parent.append(around.number)
+        self.end.append(0)
         self.tags += 1
 
-    def in_region(self) -> bool:
-        return any(number in self.regions for _, number, _ in self.open)
-
-    def drop_asides(self) -> None:
-        """Leave out the lines of elements that are asides by their names, but not what wraps the main text."""
-        if not self.named:
-            return
-        held: dict[int, int] = {}
-        above: dict[int, set[int]] = {}
-        for text, _, around in self.lines:
-            for place, element in enumerate(around):
-                held[element] = held.get(element, 0) + len(text)
-                if element in self.named and element not in above:
-                    above[element] = set(around[:place])
-        doubtful, dropped, outside, regions = set(self.named), set(), None, set()
-        for element in sorted(above):  # what is around an element comes before it
-            if outside is None:
-                clear = [line for line in self.lines if doubtful.isdisjoint(line[2])]
-                outside = sum(len(text) for text, _, _ in clear)
-                regions = self.regions.intersection(e for _, _, around in clear for e in around)
-            wraps = element in self.around_article
-            most = 2 * held[element] >= held[0] and held[element] >= (0.5 if wraps else REGION_SHARE) * (held[element] + outside)
-            # An article elsewhere is the main text; one around the element is not elsewhere.
-            if element in self.around_main or (most and (element in self.regions or not regions - above[element])):
-                doubtful.remove(element)
-                outside = None
-            else:
-                dropped.add(element)
-        self.lines = [line for line in self.lines if dropped.isdisjoint(line[2])]
-
-    def close_lines(self, tag: str) -> None:
-        """A new block ends an open paragraph, and what was left open inside it."""
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == "p":
-                del self.open[i:]
-                return
-            if self.open[i][0] not in INLINE_TAGS:
-                return
-
     def handle_endtag(self, tag):
         if tag not in INLINE_TAGS:
             self.end_line()
         self.tags += 1
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                return
-            if tag in INLINE_TAGS and self.open[i][0] not in INLINE_TAGS:
-                return
+        places = self.places.get(tag)
+        # The end of an element within a line closes nothing beyond that line.
+        if places and (tag not in INLINE_TAGS or not self.blocks or places[-1] > self.blocks[-1]):
+            self.close_from(places[-1])
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -165,11 +176,64 @@ class PageLines(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_data(self, data):
-        if not self.open[-1][2]:
+        if not self.open[-1].aside:
             self.text.append(data)
 
+    def inside(self, element: int, outer: int) -> bool:
+        return outer <= element < self.end[outer]
+
+    def holds_any(self, element: int, sought: Sequence[int]) -> bool:
+        """Whether one of the ascending numbers is the element or inside it."""
+        at = bisect_left(sought, element)
+        return at < len(sought) and sought[at] < self.end[element]
+
+    def text_held(self, texts: Iterable[tuple[int, int]]) -> list[int]:
+        """The length of the text in each element, from (element, length)."""
+        held = [0] * len(self.parent)
+        for element, length in texts:
+            held[element] += length
+        for element in range(len(held) - 1, 0, -1):
+            held[self.parent[element]] += held[element]
+        return held
+
+    def drop_asides(self) -> None:
+        """Leave out the lines of elements that are asides by their names, but not what wraps the main text."""
+        if not self.named:
+            return
+        held = self.text_held((around.number, len(text)) for text, _, around in self.lines)
+        # Lines by the innermost such element around them: once it and those around it turn out to be wrappers, its lines are clear.
+        waiting: dict[int, list[tuple[int, int]]] = {}
+        for text, _, around in self.lines:
+            waiting.setdefault(around.named, []).append((len(text), around.region))
+        outside, last_region, first_end = 0, -1, len(self.parent) + 1
+        clear = set()
+
+        def clear_lines(element: int) -> None:
+            nonlocal outside, last_region, first_end
+            clear.add(element)
+            for length, region in waiting.get(element, []):
+                outside += length
+                if region >= 0:
+                    last_region, first_end = max(last_region, region), min(first_end, self.end[region])
 
-def text_clusters(lines: Sequence[tuple[str, int, tuple[int, ...]]]) -> list[list[int]]:
+        clear_lines(-1)
+        dropped = set()
+        for element, around in self.named:  # what is around an element comes before it
+            if around in dropped:
+                dropped.add(element)
+                continue
+            wraps = self.holds_any(element, self.articles)
+            most = 2 * held[element] >= held[0] and held[element] >= (0.5 if wraps else REGION_SHARE) * (held[element] + outside)
+            # An article elsewhere is the main text; one around the element is not elsewhere.
+            elsewhere = last_region > element or first_end <= element
+            if self.holds_any(element, self.mains) or (most and (element in self.regions or not elsewhere)):
+                clear_lines(element)
+            else:
+                dropped.add(element)
+        self.lines = [line for line in self.lines if line[2].named in clear]
+
+
+def text_clusters(lines: Sequence[tuple[str, int, Element]]) -> list[list[int]]:
     """Runs of lines whose smoothed text-to-tag ratio is over the threshold (the ratios' standard deviation)."""
     ratios = [len(text) / max(1, tags) for text, tags, _ in lines]
     smooth = []
@@ -188,44 +252,62 @@ def text_clusters(lines: Sequence[tuple[str, int, tuple[int, ...]]]) -> list[lis
     return clusters
 
 
-def other_blocks(lines: Sequence[tuple[str, int, tuple[int, ...]]], chosen: Sequence[int], region: int) -> set[int]:
+def other_blocks(page: PageLines, chosen: Sequence[int], region: int) -> set[int]:
     """Lines of the smallest blocks beside the region that hold the chosen lines outside it."""
-    above = next(set(around[: around.index(region)]) for _, _, around in lines if region in around)
+    above, element = set(), page.parent[region]
+    while element >= 0:
+        above.add(element)
+        element = page.parent[element]
+    # The outermost element around each one that is not around the region too.
+    beside = [-1 if 0 in above else 0]
+    for element in range(1, len(page.parent)):
+        outer = beside[page.parent[element]]
+        beside.append(-1 if element in above else element if outer < 0 else outer)
     kept: set[int] = set()
-    blocks: dict[int, set[int]] = {}
+    spans: dict[int, tuple[int, int]] = {}
     for i in chosen:
-        around = lines[i][2]
-        beside = [e for e in around if e not in above]
-        if not beside:
+        element = page.lines[i][2].number
+        block = beside[element]
+        if block < 0:
             kept.add(i)
-        elif region not in around:
-            blocks.setdefault(beside[0], set(beside)).intersection_update(beside[:-1] or beside)
-    smallest = {max(shared) for shared in blocks.values()}
-    return kept.union(i for i, (_, _, around) in enumerate(lines) if not smallest.isdisjoint(around))
+        elif block != region:
+            holder = element if element == block else page.parent[element]
+            first, last = spans.get(block, (holder, holder))
+            spans[block] = min(first, holder), max(last, holder)
+    smallest = {}
+    for block, (first, last) in spans.items():
+        while not page.inside(last, first):
+            first = page.parent[first]
+        smallest[block] = first
+    for i, (_, _, around) in enumerate(page.lines):
+        block = smallest.get(beside[around.number])
+        if block is not None and page.inside(around.number, block):
+            kept.add(i)
+    return kept
 
 
 def main_text(html: str) -> str:
     """The article of a page: its blocks in order, one per line; empty if the page has none."""
     page = PageLines()
     page.feed(html)
-    page.close()
-    page.end_line()
+    page.end_page()
     page.drop_asides()
     if not page.lines:
         return ""
-    held: dict[int, int] = {}
     chosen = [i for cluster in text_clusters(page.lines) for i in cluster]
-    for i in chosen:
-        text, _, around = page.lines[i]
-        for element in around[:-1] if len(around) > 1 and around[-1] not in page.regions else around:
-            held[element] = held.get(element, 0) + len(text)
-    enough = [e for e, n in held.items() if n >= REGION_SHARE * held[0]]
+    texts = []
+    for text, _, around in map(page.lines.__getitem__, chosen):
+        # A line's own block is no region, unless it is an article.
+        own = around.number == 0 or around.number in page.regions
+        texts.append((around.number if own else page.parent[around.number], len(text)))
+    held = page.text_held(texts)
+    enough = [e for e, n in enumerate(held) if n >= REGION_SHARE * held[0]]
     region = max([e for e in enough if e in page.regions] or enough)
-    others = set() if region in page.regions else other_blocks(page.lines, chosen, region)
+    others = set() if region in page.regions else other_blocks(page, chosen, region)
     # The title may stand before the article that it belongs to.
-    begin = next(i for i, line in enumerate(page.lines) if region in line[2])
-    others.update(i for i, line in enumerate(page.lines[:begin]) if not page.titles.isdisjoint(line[2]))
-    return "\n".join(text for i, (text, _, around) in enumerate(page.lines) if region in around or i in others)
+    begin = next(i for i, line in enumerate(page.lines) if page.inside(line[2].number, region))
+    others.update(i for i, line in enumerate(page.lines[:begin]) if line[2].in_title)
+    return "\n".join(text for i, (text, _, around) in enumerate(page.lines) if page.inside(around.number, region) or i in others)
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", keep: Sequence[str] | None = None) -> DataFrame:

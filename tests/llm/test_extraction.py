@@ -67,3 +67,8 @@ def test_title_before_the_article_and_form_around_the_page():
     search = "<form action='/find'><label>Find</label><input name='q'> stories here</form>"
     assert main_text(f"<nav><h1>Site</h1></nav><main><h1>Title</h1>{search}<article>{story}</article></main>") == f"Title\n{told}"
     assert main_text(f"<body><form id='page'><nav>Menu</nav><div>{search}</div><main>{story}</main></form></body>") == told
+
+
+def test_elements_that_are_never_closed():
+    assert main_text("<div>x " * 50_000).split("\n") == ["x"] * 50_000
+    assert main_text("<div class='ad'>" * 50_000 + LONG) == main_text(f"<div class='ad'>{LONG}</div>")
