@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinemetry.plans import catalog
@@ -146,3 +147,15 @@ def test_catalog_stream_restart(spark, sf001, scratch_dir):
     assert _sorted(final) == _sorted(catalog.rated_catalog(spark, tables))
     again = streaming_catalog_upsert(spark, tables, state_dir=state)
     assert _sorted(again) == _sorted(final)
+
+
+def test_monthly_refresh_broadcasts_no_table(spark, sf001, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noted(self, path, *args, **kwargs):
+        plans.append(self._df._jdf.queryExecution().executedPlan().toString())
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    catalog.catalog_incremental_refresh(spark, sf001, stop_after_batches=2)
+    assert any("SortMergeJoin" in p for p in plans) and not any("BroadcastHashJoin" in p for p in plans)
