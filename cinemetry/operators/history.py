@@ -12,6 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinemetry.session import default_parallelism
+
+#: Ratings that one task sorts or groups at a time, however many there are in all.
+ROWS_PER_TASK = 500_000
+
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 
@@ -58,7 +63,8 @@ def sittings(ratings: DataFrame, minutes: int = 30) -> DataFrame:
     """Each user's ratings in groups whose neighbours are at most ``minutes`` apart."""
     gap = minutes * 60 * 1_000_000
     at = F.unix_micros("rated_at").alias("_at")
-    rows = ratings.select("user_id", "movie_id", "rating", "rated_at", at, _month("rated_at"))
+    parts = max(default_parallelism(ratings.sparkSession), -(-ratings.count() // ROWS_PER_TASK))
+    rows = ratings.select("user_id", "movie_id", "rating", at, _month("rated_at")).repartition(parts, "user_id", "_month")
     inside = Window.partitionBy("user_id", "_month").orderBy("_at")
     begins = F.coalesce(F.col("_at") - F.lag("_at").over(inside) > gap, F.lit(True))
     rows = rows.withColumn("_begins", F.when(begins, F.col("_at")))
@@ -74,15 +80,11 @@ def sittings(ratings: DataFrame, minutes: int = 30) -> DataFrame:
     months = months.select("user_id", "_month", "_first", F.when(F.col("_goes_on"), F.lag("_open").over(by_month)).alias("_carried"))
 
     start = F.when(F.col("_start") == F.col("_first"), F.coalesce("_carried", "_start")).otherwise(F.col("_start"))
-    return (
-        rows.join(months, ["user_id", "_month"])
-        .groupBy("user_id", start.alias("_start"))
-        .agg(
-            F.min("rated_at").alias("started_at"),
-            F.max("rated_at").alias("ended_at"),
-            F.count("*").alias("n_rows"),
-            F.count_distinct("movie_id").alias("n_films"),
-            F.avg("rating").alias("mean_rating"),
-        )
-        .drop("_start")
-    )
+    rows = rows.join(months, ["user_id", "_month"]).select("user_id", start.alias("_start"), "movie_id", "rating", "_at")
+    # Few sittings have a film twice, so rows are dealt out before they are grouped, not grouped twice.
+    films = rows.repartition(parts, "user_id", "_start", "movie_id").groupBy("user_id", "_start", "movie_id")
+    films = films.agg(F.max("_at").alias("_end"), F.count("*").alias("_n"), F.count("rating").alias("_n_ratings"), F.sum("rating").alias("_sum"))
+    found = films.repartition(parts, "user_id", "_start").groupBy("user_id", "_start")
+    found = found.agg(F.max("_end").alias("_end"), F.sum("_n").alias("n_rows"), F.count("*").alias("n_films"), (F.sum("_sum") / F.sum("_n_ratings")).alias("mean_rating"))
+    times = [F.timestamp_micros("_start").alias("started_at"), F.timestamp_micros("_end").alias("ended_at")]
+    return found.select("user_id", *times, "n_rows", "n_films", "mean_rating")

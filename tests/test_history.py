@@ -49,3 +49,10 @@ def test_likes_when_fetched(spark, sf001):
     found = history.likes_when_fetched(spark, sf001).collect()
     assert len(found) == len(pages) and {r.page_id: tuple(r)[1:] for r in found} == want
     assert any(w[0] for w in want.values()) and any(w[2] for w in want.values())
+
+
+def test_sittings_take_more_tasks_for_more_ratings(spark, monkeypatch):
+    monkeypatch.setattr(H, "ROWS_PER_TASK", 10)
+    rows = [(i % 50, i, 3.0, datetime(2020, 1, 1) + timedelta(hours=i)) for i in range(400)]
+    found = H.sittings(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp"))
+    assert found.rdd.getNumPartitions() == 40 and found.count() == 400
