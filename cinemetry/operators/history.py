@@ -25,13 +25,15 @@ def _month(time: str) -> Column:
     return F.date_trunc("month", F.col(time)).alias("_month")
 
 
-def with_totals_before(rows: DataFrame, key: str, value: str, time: str, names: Sequence[str]) -> DataFrame:
+def with_totals_before(rows: DataFrame, key: str, value: str, time: str, names: Sequence[str], source: DataFrame | None = None) -> DataFrame:
     """Add how many non-null values of ``key`` came strictly earlier, and their mean (null if none did).
 
     ``names`` are those of the two new columns. Keys and times must not be null.
+    Where ``rows`` are costly to make, ``source`` may name a table with the same keys, values and times.
     """
+    months = (rows if source is None else source).select("*", _month(time))
     rows = rows.select("*", _month(time))
-    months = rows.groupBy(key, "_month").agg(F.count(value).alias("_n"), F.sum(value).alias("_sum"))
+    months = months.groupBy(key, "_month").agg(F.count(value).alias("_n"), F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(key).orderBy("_month").rowsBetween(*_ALL_BEFORE)
     months = months.select(key, "_month", F.sum("_n").over(earlier).alias("_n_months"), F.sum("_sum").over(earlier).alias("_sum_months"))
     inside = Window.partitionBy(key, "_month").orderBy(F.unix_micros(time)).rangeBetween(*_ALL_BEFORE)

@@ -16,7 +16,7 @@ def rating_before(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each rating next to the film's and the user's mean just before it: training features that don't look ahead."""
     ratings = Tables(spark, tables_dir).film_ratings
     of_film = H.with_totals_before(ratings, "movie_id", "rating", "rated_at", ["film_n_before", "film_mean_before"])
-    both = H.with_totals_before(of_film, "user_id", "rating", "rated_at", ["user_n_before", "user_mean_before"])
+    both = H.with_totals_before(of_film, "user_id", "rating", "rated_at", ["user_n_before", "user_mean_before"], source=ratings)
     return both.select(*ratings.columns, "film_n_before", "film_mean_before", "user_n_before", "user_mean_before")
 
 

@@ -56,3 +56,8 @@ def test_sittings_take_more_tasks_for_more_ratings(spark, monkeypatch):
     rows = [(i % 50, i, 3.0, datetime(2020, 1, 1) + timedelta(hours=i)) for i in range(400)]
     found = H.sittings(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp"))
     assert found.rdd.getNumPartitions() == 40 and found.count() == 400
+
+
+def test_rating_before_makes_each_total_once(spark, sf001):
+    plan = history.rating_before(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 2
