@@ -22,6 +22,10 @@ WORD_BYTES = bytes(
 )
 
 
+#: Rows whose texts a Python stage copies out of an Arrow batch at a time.
+ROWS_AT_ONCE = 2_000
+
+
 def ship_package() -> None:
     """Send this package's code with each task, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[__package__])
@@ -123,7 +127,7 @@ def with_text_columns(
 ) -> DataFrame:
     """Add columns that Python computes from whole texts.
 
-    ``compute`` gets the UTF-8 texts of an Arrow batch (and, after them, the
+    ``compute`` gets the UTF-8 texts of up to ROWS_AT_ONCE rows (and, after them, the
     values of each column in ``also``) and returns one list per field. The
     result has the columns in ``keep`` (default: all) and then the new ones,
     which replace columns of the same name in any letter case.
@@ -142,7 +146,7 @@ def with_text_columns(
     )
 
     def run(batches):
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
             inputs = [batch.column(i).to_pylist() for i in range(len(kept), batch.num_columns)]
             made = compute(inputs[-1], *inputs[:-1])
             arrays = [pa.array(values, type=arrow.field(len(kept) + i).type) for i, values in enumerate(made)]

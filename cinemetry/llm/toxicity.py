@@ -105,20 +105,26 @@ def train_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic"
     rows = rows.select(whole.alias("text"), column(label).cast("int").alias("label"), F.xxhash64(whole).alias("place"))
 
     def learn(batches):
-        model, rows = FollowTheLeader(), []
+        # Features take several times the room of their texts, so a single epoch keeps none of them.
+        model, again, left = FollowTheLeader(), [], max_rows
         for batch in batches:
             texts, labels, copies = (batch.column(c).to_pylist() for c in ("text", "label", "copies"))
             for first, last in chunks_of(texts):
-                if len(rows) >= max_rows:
+                if not left:
                     break
                 owner, feature = text_features(texts[first:last])
                 pairs = np.unique(owner << HASH_BITS | feature)
                 split = np.searchsorted(pairs >> HASH_BITS, np.arange(1, last - first))
                 own = np.split((pairs & ((1 << HASH_BITS) - 1)).astype(np.int32), split)
                 for features, value, times in zip(own, labels[first:last], copies[first:last]):
-                    rows += [(features, value)] * min(times, max_rows - len(rows))
-        for _ in range(epochs if rows else 0):
-            for features, value in rows:
+                    times = min(times, left)
+                    left -= times
+                    for _ in range(times):
+                        model.learn(features, value)
+                    if epochs > 1:
+                        again += [(features, value)] * times
+        for _ in range(epochs - 1):
+            for features, value in again:
                 model.learn(features, value)
         weights = model.weights(np.arange(len(model.z)))
         used = np.flatnonzero(weights)

@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cinemetry.llm.common import ROWS_AT_ONCE, with_text_columns
 from cinemetry.llm.toxicity import score_toxicity, train_toxicity
 
 from .conftest import ODD_TEXTS, made_up_text
@@ -29,3 +31,9 @@ def test_odd_texts_and_no_labels(frame):
     scored = score_toxicity(rows, model).collect()
     assert [r.score for r in scored] == [0.5] * len(ODD_TEXTS)
     assert score_toxicity(rows.where("false"), model).count() == 0
+
+
+def test_texts_are_copied_in_small_parts(frame):
+    rows = frame(["a"] * 5000).coalesce(1)
+    made = with_text_columns(rows, "text", [T.StructField("n", T.IntegerType())], lambda texts: [[len(texts)] * len(texts)])
+    assert made.agg(F.max("n"), F.count("*")).first() == (ROWS_AT_ONCE, 5000)
