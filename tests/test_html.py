@@ -4,9 +4,19 @@ from __future__ import annotations
 
 import gc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cinemetry.operators.html import Element, Selector, anywhere, child, evaluate, evaluate_all, parse_html
+from cinemetry.operators.html import (
+    Element,
+    Selector,
+    anywhere,
+    child,
+    evaluate,
+    evaluate_all,
+    parse_html,
+    select_html,
+)
 from cinemetry.operators.pages import (
     WIDGET_SELECTORS,
     cast_members,
@@ -188,3 +198,14 @@ def test_parsed_pages_are_freed_at_once():
         assert found == {"p": ["x"]} and not any(isinstance(o, Element) for o in gc.get_objects())
     finally:
         gc.enable()
+
+
+def test_matches_are_handed_on_every_few_pages(spark, monkeypatch):
+    pages = spark.createDataFrame([(0, "<p>0</p>")], "page_id long, html string")
+    given = []
+    monkeypatch.setattr(type(pages), "mapInArrow", lambda self, run, schema: given.append(run))
+    select_html(pages, {"p": Selector((anywhere("p"),))}, keep=("page_id",), min_partitions=1)
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(250)), "html": [f"<p>{i}</p>" for i in range(250)]})
+    found = list(given[0]([batch]))
+    assert [b.num_rows for b in found] == [100, 100, 50]
+    assert [r for b in found for r in b.to_pylist()] == [{"page_id": i, "p": [str(i)]} for i in range(250)]
